@@ -31,6 +31,7 @@ def write_daily_csv(named: DataFrame, root: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("site_id", "file_name")
      .option("header", "true").option("quoteAll", "true").option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(root))
 
 

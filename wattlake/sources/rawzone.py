@@ -3,11 +3,11 @@
 Layout on disk (all under one root)::
 
     files/source=<s>/date=<d>/sensor=<entity>/site_id=<site>/part-*.csv
-    landings/source=<s>/date=<d>/sensor=<entity>/site_id=<site>/part-*.parquet
+    landings/source=<s>/part-*.parquet
 
 ``files`` holds the three text columns of each exported file (header,
-every field quoted, UTF-8).  ``landings`` records, per sensor-day, the
-original file name, when it landed and how many rows it had.  A re-landed
+every field quoted, UTF-8).  ``landings`` is a small log with one row per
+sensor-day: the original file name, when it landed and how many rows it had.  A re-landed
 sensor-day replaces only its own partition (dynamic partition overwrite),
 so other sites, sensors and days are untouched.  Empty text is written as a
 quoted empty field and a missing value as ``\\N`` so both survive a round
@@ -30,8 +30,10 @@ log = logging.getLogger(__name__)
 
 PARTITION_COLUMNS = ("source", "date", "sensor", "site_id")
 NULL_MARK = "\\N"
-_CSV_WRITE = {"header": "true", "quoteAll": "true", "encoding": "UTF-8", "nullValue": NULL_MARK}
-_CSV_READ = {"header": "true", "encoding": "UTF-8", "nullValue": NULL_MARK}
+_CSV_WRITE = {"header": "true", "quoteAll": "true", "encoding": "UTF-8", "nullValue": NULL_MARK,
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV_READ = {"header": "true", "encoding": "UTF-8", "nullValue": NULL_MARK,
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def current_rows(raw: DataFrame) -> DataFrame:
@@ -73,13 +75,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def _writer_tasks(spark: SparkSession) -> int:
+    # An explicit count keeps adaptive execution from folding a small landing
+    # into one task: the cost of a landing is per file, not per byte.
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+
+
 def land_raw(raw: DataFrame, root: str) -> DataFrame:
     """Land raw readings so that each re-landed sensor-day replaces its earlier copy.
 
     ``raw`` has the columns of ``readings_raw``.  Within the input, only the
     latest landing of each file is kept; files already in the zone with a
-    later landing are not replaced by an older one.  Errors propagate.
-    Returns the rows that were written (with ``date`` and ``sensor``).
+    later landing are not replaced by an older one.  The landing log is one
+    small table, rewritten per source from the old log and the new entries.
+    Errors propagate.  Returns the rows that were written (with ``date`` and
+    ``sensor``).
     """
     spark = raw.sparkSession
     shared_dir(spark)
@@ -87,7 +97,8 @@ def land_raw(raw: DataFrame, root: str) -> DataFrame:
     incoming = with_file_keys(current_rows(raw))
     if incoming.filter(F.col("date").isNull()).limit(1).count() > 0:
         raise ValueError("raw files without a yyyy-MM-dd day at the start of their name")
-    if _exists(spark, landings_root):
+    had_log = _exists(spark, landings_root)
+    if had_log:
         # Never replace a sensor-day with an older landing than the one it holds.
         kept = read_landings(spark, root).select(*PARTITION_COLUMNS, F.col("landed_at").alias("_kept"))
         older = (incoming.select(*PARTITION_COLUMNS, "landed_at").distinct()
@@ -96,15 +107,21 @@ def land_raw(raw: DataFrame, root: str) -> DataFrame:
         incoming = incoming.join(older, list(PARTITION_COLUMNS), "left_anti")
     # Cut lineage: both writes below see the same rows, and the zone is not read while written.
     incoming = incoming.checkpoint()
-    manifest = (incoming.groupBy(*PARTITION_COLUMNS, "file_name", "landed_at")
-                .agg(F.count(F.lit(1)).alias("rows")))
-    (incoming.repartition(*PARTITION_COLUMNS)
+    entries = (incoming.groupBy(*PARTITION_COLUMNS, "file_name", "landed_at")
+               .agg(F.count(F.lit(1)).alias("rows")))
+    if had_log:
+        previous = read_landings(spark, root).join(entries.select(*PARTITION_COLUMNS),
+                                                   list(PARTITION_COLUMNS), "left_anti")
+        touched = entries.select("source").distinct()
+        entries = previous.join(touched, "source", "left_semi").unionByName(entries)
+    entries = entries.checkpoint()
+    (incoming.repartition(_writer_tasks(spark), *PARTITION_COLUMNS)
      .select("entity_id", "state", "last_changed", *PARTITION_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).options(**_CSV_WRITE).csv(files_root))
-    (manifest.repartition(*PARTITION_COLUMNS)
+    (entries.repartition("source")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(landings_root))
+     .partitionBy("source").parquet(landings_root))
     return incoming
 
 
@@ -113,8 +130,10 @@ _PARTITION_SCHEMA = "source string, date date, sensor string, site_id string"
 
 def read_landings(spark: SparkSession, root: str) -> DataFrame:
     """The landing log: one row per landed sensor-day file."""
-    return (spark.read.schema("file_name string, landed_at timestamp, rows bigint, " + _PARTITION_SCHEMA)
-            .parquet(os.path.join(root, "landings")))
+    return (spark.read.schema("date date, sensor string, site_id string, file_name string, "
+                              "landed_at timestamp, rows bigint, source string")
+            .parquet(os.path.join(root, "landings"))
+            .select(*PARTITION_COLUMNS, "file_name", "landed_at", "rows"))
 
 
 def read_zone_files(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
