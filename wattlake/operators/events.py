@@ -57,12 +57,13 @@ def encode_events(changes: DataFrame) -> DataFrame:
 _NUMBER_STATE = r'"state"\s*:\s*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*[,}]'
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
+def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each broker message into entity, state, change time and instant.
 
     ``corrupt`` marks NULL, non-UTF-8, non-JSON and non-object messages and
     those without a string ``entity_id``.  A bare numeric state keeps its
     literal text.  Parsing is JVM-side (VARIANT), batch or stream.
+    ``keep`` names extra message columns to carry (such as ``value``).
     """
     text = F.col("value").cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
@@ -80,7 +81,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
                                                                "DOUBLE", "FLOAT"), number_text))
     lc_type = F.schema_of_variant(F.try_variant_get(v, "$.last_changed", "variant"))
     last_changed = F.when(lc_type == "STRING", F.try_variant_get(v, "$.last_changed", "string"))
-    staged = messages.select("message_id", "site_id", "enqueued_at", ok.alias("_ok"),
+    staged = messages.select("message_id", "site_id", "enqueued_at", *keep, ok.alias("_ok"),
                              F.try_variant_get(v, "$.entity_id", "string").alias("_e"),
                              state.alias("_s"), last_changed.alias("_l"))
     return staged.select(
@@ -89,7 +90,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
         F.when(F.col("_ok"), F.col("_s")).alias("state"),
         F.when(F.col("_ok"), F.col("_l")).alias("last_changed"),
         F.when(F.col("_ok"), parse_event_time(F.col("_l"))).alias("ts"),
-        (~F.col("_ok")).alias("corrupt"))
+        (~F.col("_ok")).alias("corrupt"), *keep)
 
 
 def streamed_readings(decoded: DataFrame) -> DataFrame:
