@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.names import file_keys, sensor_short_name
 from wattlake.functions.parsing import is_valid_state
-from wattlake.operators import clean, energy, events, joins, merge, outages, quality, reports, resample, series
+from wattlake.operators import (clean, disaggregation, energy, events, joins, merge, outages, quality, reports,
+                                resample, series)
 from wattlake.plans.inputs import Inputs
 from wattlake.sources import export, history, rawzone
 
@@ -299,3 +300,8 @@ def flatten_history(spark: SparkSession, root: str) -> DataFrame:
 
 def history_sensor_day_slices(spark: SparkSession, root: str) -> DataFrame:
     return history.history_sensor_day_slices(Inputs(spark, root).table("history_responses")).drop("fetched_at")
+
+
+def appliance_disaggregation(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return disaggregation.disaggregate(inp.typed(), inp.table("circuits"))
