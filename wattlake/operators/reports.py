@@ -138,3 +138,24 @@ def daily_energy_report(daily: DataFrame, peaks: DataFrame) -> DataFrame:
                          F.col("_b.t").alias("peak_time")))
     return (daily.join(site_peak, ["site_id", "date"], "full")
             .select("site_id", "date", "kwh", "meter_kwh", "circuit_kwh", "peak_watts", "peak_time"))
+
+
+def standby_load(rollup: DataFrame, sites: DataFrame | None, q: float = 0.05) -> DataFrame:
+    """Always-on load per site and local day: a low percentile of its one-minute meter means.
+
+    An exact interpolated percentile per (site, day); a group holds at most
+    one day of minutes per meter, so its size is bounded whatever the data.
+    """
+    return (_local_rollup(rollup, sites).groupBy("site_id", "date")
+            .agg(F.percentile("average_state", F.lit(q)).alias("standby_watts"),
+                 F.count(F.lit(1)).alias("buckets")))
+
+
+def unmonitored_load(daily: DataFrame) -> DataFrame:
+    """Whole-home energy that the circuit clamps do not explain, per site and local day."""
+    meter, circuit = F.col("meter_kwh"), F.col("circuit_kwh")
+    return (daily.filter(meter.isNotNull())
+            .select("site_id", "date", "meter_kwh", F.coalesce(circuit, F.lit(0.0)).alias("circuit_kwh"),
+                    (meter - F.coalesce(circuit, F.lit(0.0))).alias("unmonitored_kwh"),
+                    F.try_divide(100.0 * F.coalesce(circuit, F.lit(0.0)), F.when(meter != 0, meter))
+                    .alias("monitored_pct")))

@@ -305,3 +305,12 @@ def history_sensor_day_slices(spark: SparkSession, root: str) -> DataFrame:
 def appliance_disaggregation(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return disaggregation.disaggregate(inp.typed(), inp.table("circuits"))
+
+
+def standby_load(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return reports.standby_load(inp.meter_rollup(), inp.table("sites"))
+
+
+def unmonitored_load(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unmonitored_load(reports.daily_site_usage(Inputs(spark, root).pieces()))
