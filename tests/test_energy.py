@@ -62,3 +62,11 @@ def test_run_cycles(spark):
     assert [r.readings for r in runs] == [2, 1]
     assert runs[0].run_end == dt.datetime(2024, 1, 1, 12, 0) and approx(runs[0].kwh, 0.1 + 0.1)
     assert runs[0].max_watts == 200 and runs[1].run_end is None and runs[1].kwh == 0.0
+
+
+def test_max_hold_and_until(spark):
+    t = typed(spark, [("1000", "2024-01-01T10:00:00+00:00"), ("500", "2024-01-01T14:00:00+00:00")])
+    capped = energy.energy_intervals(t, _sites(spark, "UTC"), max_hold_seconds=3600).collect()
+    assert [approx(r.kwh, 1.0) for r in capped] == [True]
+    extended = energy.energy_intervals(t, _sites(spark, "UTC"), until="2024-01-01 16:00:00").collect()
+    assert approx(sum(r.kwh for r in extended), 4.0 + 1.0)

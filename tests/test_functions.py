@@ -80,3 +80,10 @@ def test_date_spine_reversed_is_empty(spark):
     assert date_spine(spark, "2024-01-03", "2024-01-01").count() == 0
     assert [r.date for r in date_spine(spark, "2024-01-01", "2024-01-03").collect()] == [
         dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+
+
+def test_bucket_date_in_a_zone(spark):
+    from wattlake.functions import bucket_date
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 2, 5, 30),)], "ts timestamp")
+    r = df.select(bucket_date("ts").alias("u"), bucket_date("ts", "America/Chicago").alias("c")).collect()[0]
+    assert (r.u, r.c) == ("2024-03-02", "2024-03-01")

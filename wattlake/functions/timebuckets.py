@@ -29,9 +29,12 @@ def nearest_time(c: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(s - F.pmod(s, F.lit(seconds)))
 
 
-def bucket_date(c: Column | str) -> Column:
-    """A bucket's UTC calendar date as 'yyyy-MM-dd' text."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+def bucket_date(c: Column | str, tz: Column | str | None = None) -> Column:
+    """A bucket's calendar date as 'yyyy-MM-dd' text, in UTC or in the zone ``tz``."""
+    if tz is None:
+        return F.date_format(_col(c), "yyyy-MM-dd")
+    zone = _col(tz) if isinstance(tz, Column) else F.lit(tz)
+    return F.date_format(F.from_utc_timestamp(_col(c), zone), "yyyy-MM-dd")
 
 
 def local_date(c: Column | str, tz: Column | str) -> Column:

@@ -18,11 +18,24 @@ from wattlake.operators.sequence import with_neighbor
 SERIES = ["site_id", "entity_id"]
 
 
-def holds(typed: DataFrame) -> DataFrame:
-    """One row per reading with watts and a following row: ``ts`` to ``next_ts``."""
+def holds(typed: DataFrame, max_hold_seconds: float | None = None, until=None) -> DataFrame:
+    """One row per reading with watts and a following row: ``ts`` to ``next_ts``.
+
+    ``max_hold_seconds`` caps each hold (for change logs that may miss rows,
+    such as streamed data without sentinels); ``until`` (an instant) lets the
+    last reading of each series hold up to it.  Both are off by default.
+    """
     seq = with_neighbor(typed.filter(F.col("ts").isNotNull()), SERIES, ["ts"], "next")
-    return (seq.filter(F.col("watts").isNotNull() & F.col("next_ts").isNotNull()
-                       & (F.col("next_ts") > F.col("ts")))
+    end = F.col("next_ts")
+    if until is not None:
+        limit = F.lit(until).cast("timestamp")
+        end = F.when(end.isNull() & (limit > F.col("ts")), limit).otherwise(end)
+    if max_hold_seconds is not None:
+        cap = F.col("ts") + F.make_dt_interval(secs=F.lit(float(max_hold_seconds)))
+        end = F.when(end.isNotNull(), F.least(end, cap))
+    return (seq.withColumn("next_ts", end)
+            .filter(F.col("watts").isNotNull() & F.col("next_ts").isNotNull()
+                    & (F.col("next_ts") > F.col("ts")))
             .select(*SERIES, "source", "ts", "next_ts", "watts"))
 
 
@@ -35,9 +48,10 @@ def _pieces(h: DataFrame, start, end) -> DataFrame:
             .withColumn("kwh", F.col("watts") * F.col("seconds") / F.lit(3_600_000.0)))
 
 
-def energy_intervals(typed: DataFrame, sites: DataFrame | None) -> DataFrame:
+def energy_intervals(typed: DataFrame, sites: DataFrame | None, max_hold_seconds: float | None = None,
+                     until=None) -> DataFrame:
     """Pieces of each hold cut at the site's local midnights (UTC when the site is unknown)."""
-    h = holds(typed)
+    h = holds(typed, max_hold_seconds, until)
     if sites is not None:
         h = h.join(sites.select("site_id", "tz"), "site_id", "left")
     else:
@@ -52,9 +66,9 @@ def energy_intervals(typed: DataFrame, sites: DataFrame | None) -> DataFrame:
                       "seconds", "kwh")
 
 
-def hourly_intervals(typed: DataFrame) -> DataFrame:
+def hourly_intervals(typed: DataFrame, max_hold_seconds: float | None = None, until=None) -> DataFrame:
     """Pieces of each hold cut at UTC hour edges, labelled by ``window_start``."""
-    h = holds(typed)
+    h = holds(typed, max_hold_seconds, until)
     first = F.date_trunc("hour", "ts")
     last = F.date_trunc("hour", F.col("next_ts") - F.expr("interval 1 microsecond"))
     exploded = h.withColumn("window_start", F.explode(

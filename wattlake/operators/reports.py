@@ -98,11 +98,17 @@ def appliance_trend(hourly: DataFrame, circuits: DataFrame) -> DataFrame:
             .agg(F.sum("mean").alias("watts"), F.count(F.lit(1)).alias("circuits")))
 
 
-def monthly_usage(daily: DataFrame) -> DataFrame:
-    """kWh and observed days per site and calendar month, with the site's mean month."""
+def monthly_usage(daily: DataFrame, target_kwh: float | None = None) -> DataFrame:
+    """kWh and observed days per site and calendar month, with the site's mean month.
+
+    With ``target_kwh`` a column ``vs_target_kwh`` gives each month's distance from it.
+    """
     monthly = (daily.groupBy("site_id", F.trunc("date", "month").alias("month"))
                .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("observed_days")))
-    return monthly.withColumn("site_mean_kwh", F.avg("kwh").over(Window.partitionBy("site_id")))
+    out = monthly.withColumn("site_mean_kwh", F.avg("kwh").over(Window.partitionBy("site_id")))
+    if target_kwh is not None:
+        out = out.withColumn("vs_target_kwh", F.col("kwh") - F.lit(float(target_kwh)))
+    return out
 
 
 def period_change(monthly: DataFrame, before: tuple[str, str], after: tuple[str, str]) -> DataFrame:
