@@ -21,16 +21,22 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.root, name)
 
-    def current(self) -> DataFrame:
-        """Rows of the latest landing of every raw file."""
-        return rawzone.current_rows(self.table("readings_raw"))
+    def current(self, source: str | None = None) -> DataFrame:
+        """Rows of the latest landing of every raw file (of one source when given).
+
+        All landings of a file share its source, so filtering the source first
+        is exact and lets both scans push the predicate into Parquet.
+        """
+        raw = self.table("readings_raw")
+        if source is not None:
+            raw = raw.filter(F.col("source") == source)
+        return rawzone.current_rows(raw)
 
     def current_keyed(self) -> DataFrame:
         return rawzone.with_file_keys(self.current())
 
     def typed(self, source: str | None = None) -> DataFrame:
-        df = clean.typed_readings(self.current())
-        return df if source is None else df.filter(F.col("source") == source)
+        return clean.typed_readings(self.current(source))
 
     def meter_rollup(self) -> DataFrame:
         return resample.meter_minute_avg(self.typed("meter"))
