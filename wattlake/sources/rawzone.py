@@ -84,45 +84,49 @@ def _writer_tasks(spark: SparkSession) -> int:
 def land_raw(raw: DataFrame, root: str) -> DataFrame:
     """Land raw readings so that each re-landed sensor-day replaces its earlier copy.
 
-    ``raw`` has the columns of ``readings_raw``.  Within the input, only the
-    latest landing of each file is kept; files already in the zone with a
-    later landing are not replaced by an older one.  The landing log is one
-    small table, rewritten per source from the old log and the new entries.
-    Errors propagate.  Returns the rows that were written (with ``date`` and
-    ``sensor``).
+    ``raw`` has the columns of ``readings_raw``.  The plan works on a small
+    log first: one row per file version (a map-side combined aggregate),
+    reduced to the latest landing of each file and to files whose landing
+    is not older than what the zone holds.  That log is checkpointed (it is
+    also what the zone's landing log is rebuilt from); the readings are then
+    semi-joined to it and written once, one task per sensor-day partition
+    group.  Errors propagate.  Returns the landed rows (with ``date`` and
+    ``sensor``), lazily.
     """
     spark = raw.sparkSession
     shared_dir(spark)
     files_root, landings_root = os.path.join(root, "files"), os.path.join(root, "landings")
-    incoming = with_file_keys(current_rows(raw))
-    if incoming.filter(F.col("date").isNull()).limit(1).count() > 0:
-        raise ValueError("raw files without a yyyy-MM-dd day at the start of their name")
+    keys = list(PARTITION_COLUMNS)
+    versions = (raw.groupBy("site_id", "file_name", "source", "entity_id", "landed_at")
+                .agg(F.count(F.lit(1)).alias("rows")))
+    latest = versions.groupBy("site_id", "file_name").agg(F.max("landed_at").alias("landed_at"))
+    entries = (with_file_keys(versions.join(latest, ["site_id", "file_name", "landed_at"], "left_semi"))
+               .select(*keys, "file_name", "landed_at", "rows"))
     had_log = _exists(spark, landings_root)
     if had_log:
         # Never replace a sensor-day with an older landing than the one it holds.
-        kept = read_landings(spark, root).select(*PARTITION_COLUMNS, F.col("landed_at").alias("_kept"))
-        older = (incoming.select(*PARTITION_COLUMNS, "landed_at").distinct()
-                 .join(kept, list(PARTITION_COLUMNS))
-                 .filter(F.col("_kept") > F.col("landed_at")).select(*PARTITION_COLUMNS))
-        incoming = incoming.join(older, list(PARTITION_COLUMNS), "left_anti")
-    # Cut lineage: both writes below see the same rows, and the zone is not read while written.
-    incoming = incoming.checkpoint()
-    entries = (incoming.groupBy(*PARTITION_COLUMNS, "file_name", "landed_at")
-               .agg(F.count(F.lit(1)).alias("rows")))
-    if had_log:
-        previous = read_landings(spark, root).join(entries.select(*PARTITION_COLUMNS),
-                                                   list(PARTITION_COLUMNS), "left_anti")
-        touched = entries.select("source").distinct()
-        entries = previous.join(touched, "source", "left_semi").unionByName(entries)
+        kept = read_landings(spark, root).select(*keys, F.col("landed_at").alias("_kept"))
+        older = entries.join(kept, keys).filter(F.col("_kept") > F.col("landed_at")).select(*keys)
+        entries = entries.join(older, keys, "left_anti")
     entries = entries.checkpoint()
-    (incoming.repartition(_writer_tasks(spark), *PARTITION_COLUMNS)
-     .select("entity_id", "state", "last_changed", *PARTITION_COLUMNS)
+    if entries.filter(F.col("date").isNull()).limit(1).count() > 0:
+        raise ValueError("raw files without a yyyy-MM-dd day at the start of their name")
+    incoming = with_file_keys(raw.join(entries.select("site_id", "file_name", "landed_at"),
+                                       ["site_id", "file_name", "landed_at"], "left_semi"))
+    (incoming.repartition(_writer_tasks(spark), *keys)
+     .select("entity_id", "state", "last_changed", *keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).options(**_CSV_WRITE).csv(files_root))
-    (entries.repartition("source")
+     .partitionBy(*keys).options(**_CSV_WRITE).csv(files_root))
+    log_rows = entries
+    if had_log:
+        previous = read_landings(spark, root).join(entries.select(*keys), keys, "left_anti")
+        touched = entries.select("source").distinct()
+        # Materialise before overwriting the folder it is read from.
+        log_rows = previous.join(touched, "source", "left_semi").unionByName(entries).checkpoint()
+    (log_rows.repartition("source")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source").parquet(landings_root))
-    return incoming
+    return incoming.select(*raw.columns, "date", "sensor")
 
 
 _PARTITION_SCHEMA = "source string, date date, sensor string, site_id string"
