@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.parsing import is_valid_state, parse_event_time, parse_state, source_date
-from wattlake.schemas import TYPED_COLUMNS
 
 
 def typed_readings(current: DataFrame) -> DataFrame:
@@ -75,7 +74,3 @@ def filter_entities(df: DataFrame, allow: DataFrame | None) -> DataFrame:
             .join(pairs, ["site_id", "entity_id"], "left")
             .filter(F.col("_listed").isNull() | F.col("_allowed").isNotNull())
             .drop("_listed", "_allowed"))
-
-
-def typed_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TYPED_COLUMNS)

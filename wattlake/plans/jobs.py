@@ -25,15 +25,9 @@ FIRST_DAY, LAST_DAY = "2024-10-01", "2024-11-30"
 
 # Jobs on explicit paths --------------------------------------------------------
 
-def land_readings(raw: DataFrame, zone: str) -> DataFrame:
-    """Land raw readings in the zone (per sensor-day replace) and return the zone's current rows."""
-    rawzone.land_raw(raw, zone)
-    return rawzone.read_landed(raw.sparkSession, zone)
-
-
 def _typed_from_zone(rows: DataFrame) -> DataFrame:
-    projected = clean.project_readings(rows, keys=("site_id", "entity_id"))
-    return projected
+    """Landed rows as (site_id, entity_id, ts, state, watts); rejects input lacking time or state."""
+    return clean.project_readings(rows, keys=("site_id", "entity_id"))
 
 
 def run_meter_minute_batch(spark: SparkSession, zone: str, out: str, start: str, end: str) -> None:
