@@ -70,3 +70,9 @@ def test_max_hold_and_until(spark):
     assert [approx(r.kwh, 1.0) for r in capped] == [True]
     extended = energy.energy_intervals(t, _sites(spark, "UTC"), until="2024-01-01 16:00:00").collect()
     assert approx(sum(r.kwh for r in extended), 4.0 + 1.0)
+
+
+def test_neighbor_with_null_series_key(spark):
+    t = typed(spark, [("1", "2024-01-01T10:00:00+00:00"), ("2", "2024-01-01T12:30:00+00:00")], entity=None)
+    rows = sorted(with_neighbor(t, ["site_id", "entity_id"], ["ts"], "next").collect(), key=lambda r: r.ts)
+    assert rows[0].next_ts == dt.datetime(2024, 1, 1, 12, 30) and rows[1].next_ts is None

@@ -5,8 +5,10 @@ one task; one sensor of a large site can hold a large share of all rows.
 Here each series is cut into fixed time chunks (an hour by default).  The
 window runs per (series, chunk), and the neighbour across a chunk edge
 comes from a small table with one row per non-empty chunk (the chunk's
-first or last row), ordered by chunk.  Joining that table back reuses the
-window's partitioning, so the big side is shuffled once.
+first or last row, a map-side combined aggregate), ordered by chunk.
+Joining that table back reuses the window's partitioning, so the big side
+is shuffled once.  The series key is carried as one struct column so that
+NULL key fields still match.
 
 Rows are ordered by ``ts``, then ``state`` with NULL first; exact
 duplicates get an arbitrary but consistent order through ``_rn``.
@@ -38,25 +40,29 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], cols: Sequence[str], direc
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
     keys = list(keys)
+    # The series key travels as one struct: struct equality treats NULL fields as equal, so a
+    # series with a NULL key keeps its neighbours, and the equi-join keeps the window's partitioning.
+    series = F.struct(*[F.col(k) for k in keys])
     order = [F.col(ts_col)] + ([F.col(tie_col).asc_nulls_first()] if tie_col else [])
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    w = Window.partitionBy("_series", "_chunk").orderBy(*order)
     shift = F.lead if direction == "next" else F.lag
-    staged = df.withColumn("_chunk", chunk_of(ts_col, chunk_seconds)).withColumn("_rn", F.row_number().over(w))
+    staged = (df.withColumn("_series", series).withColumn("_chunk", chunk_of(ts_col, chunk_seconds))
+              .withColumn("_rn", F.row_number().over(w)))
     for c in cols:
         staged = staged.withColumn(f"_in_{c}", shift(c).over(w))
     staged = staged.withColumn("_in_has", shift(F.lit(True)).over(w))
 
-    # One row per non-empty chunk: its first row (for 'next') or last row (for 'prev').
-    if direction == "next":
-        edge = staged.filter(F.col("_rn") == 1)
-    else:
-        cnt = F.count(F.lit(1)).over(Window.partitionBy(*keys, "_chunk"))
-        edge = staged.withColumn("_cnt", cnt).filter(F.col("_rn") == F.col("_cnt"))
-    edge = edge.select(*keys, "_chunk", F.struct(*[F.col(c) for c in cols]).alias("_edge"))
-    cw = Window.partitionBy(*keys).orderBy("_chunk")
-    across = edge.select(*keys, "_chunk", shift("_edge").over(cw).alias("_across"))
+    # One row per non-empty chunk: its first row (for 'next') or last row (for 'prev'), a map-side
+    # combined aggregate, then each chunk's neighbour over that small table.
+    tie = [F.col(tie_col).isNotNull().alias("_n"), F.col(tie_col).alias("_s")] if tie_col else []
+    key = F.struct(F.col(ts_col).alias("_t"), *tie, F.struct(*[F.col(c) for c in cols]).alias("_row"))
+    pick = F.min(key) if direction == "next" else F.max(key)
+    edge = (df.groupBy(series.alias("_series"), chunk_of(ts_col, chunk_seconds).alias("_chunk"))
+            .agg(pick.alias("_k")).select("_series", "_chunk", F.col("_k._row").alias("_edge")))
+    cw = Window.partitionBy("_series").orderBy("_chunk")
+    across = edge.select("_series", "_chunk", shift("_edge").over(cw).alias("_across"))
 
-    out = staged.join(across, keys + ["_chunk"], "left")
+    out = staged.join(across, ["_series", "_chunk"], "left").drop("_series")
     has_inside = F.col("_in_has").isNotNull()
     for c in cols:
         out = out.withColumn(f"{direction}_{c}",
