@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.timebuckets import day_start_utc, days_between, local_date, seconds_between
-from wattlake.operators.sequence import with_neighbor
+from wattlake.operators.sequence import chunk_of, with_neighbor
 
 SERIES = ["site_id", "entity_id"]
 
@@ -86,15 +86,18 @@ def run_cycles(typed: DataFrame) -> DataFrame:
     the chunk plus the breaks of all earlier chunks (a small window over the
     per-chunk totals), so no series is sorted in one task.
     """
-    seq = with_neighbor(typed.filter(F.col("ts").isNotNull()), SERIES, ["ts"], "next")
+    rows = typed.filter(F.col("ts").isNotNull())
+    seq = with_neighbor(rows, SERIES, ["ts"], "next")
     on = F.coalesce(F.col("watts") > 0, F.lit(False))
     seq = seq.withColumn("_brk", F.when(on, 0).otherwise(1))
-    inner = Window.partitionBy(*SERIES, "_chunk").orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy("_series", "_chunk").orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0)
     seq = seq.withColumn("_cum", F.sum("_brk").over(inner))
-    totals = seq.groupBy(*SERIES, "_chunk").agg(F.sum("_brk").alias("_tot"))
-    before = Window.partitionBy(*SERIES).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*SERIES, "_chunk", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    runs = (seq.filter(on).join(offsets, SERIES + ["_chunk"])
+    # Breaks per chunk straight from the rows (a partial aggregate), not from the windowed rows.
+    totals = (rows.groupBy(F.struct(*SERIES).alias("_series"), chunk_of("ts").alias("_chunk"))
+              .agg(F.count_if(~on).alias("_tot")))
+    before = Window.partitionBy("_series").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_series", "_chunk", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
+    runs = (seq.filter(on).join(offsets, ["_series", "_chunk"])
             .withColumn("_run", F.col("_off") + F.col("_cum"))
             .withColumn("_hold_kwh", F.coalesce(
                 F.col("watts") * seconds_between("ts", "next_ts") / F.lit(3_600_000.0), F.lit(0.0))))

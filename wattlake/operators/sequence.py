@@ -34,7 +34,9 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], cols: Sequence[str], direc
                   chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Add ``<direction>_<c>`` for each column ``c`` of the following (or preceding) row.
 
-    Also adds ``_chunk`` and ``_rn`` (position within the chunk).  The last
+    Also adds ``_series`` (the key as one struct), ``_chunk`` and ``_rn``
+    (position within the chunk); the result stays partitioned by
+    (``_series``, ``_chunk``), so further work per chunk needs no shuffle.  The last
     (first) row of a series gets NULLs.  ``ts_col`` must not be NULL.
     """
     if direction not in ("next", "prev"):
@@ -62,7 +64,7 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], cols: Sequence[str], direc
     cw = Window.partitionBy("_series").orderBy("_chunk")
     across = edge.select("_series", "_chunk", shift("_edge").over(cw).alias("_across"))
 
-    out = staged.join(across, ["_series", "_chunk"], "left").drop("_series")
+    out = staged.join(across, ["_series", "_chunk"], "left")
     has_inside = F.col("_in_has").isNotNull()
     for c in cols:
         out = out.withColumn(f"{direction}_{c}",
