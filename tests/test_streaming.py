@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wattlake.operators import events
@@ -48,18 +50,19 @@ def test_publisher_sends_each_fresh_event_once_across_restarts(spark, scratch):
     assert json.loads(bytes(sent[0].value).decode())["entity_id"] == "sensor.a"
 
 
-def test_stream_to_parquet_is_exactly_once(spark, scratch):
+@pytest.mark.parametrize("lateness", [None, "1 hour"])
+def test_stream_to_parquet_is_exactly_once(spark, scratch, lateness):
     src = os.path.join(scratch, "msgs")
     good = b'{"entity_id": "sensor.a", "state": "5", "last_changed": "2024-01-01T00:00:00+00:00"}'
     chunks = [[(1, "s1", T0, good), (2, "s1", T0, b"{bad")], [(1, "s1", T0, good), (3, "s1", T0, None)]]
     _write_files(spark, src, WIRE_MESSAGES, chunks)
     zone, quarantine, chk = (os.path.join(scratch, n) for n in ("zone", "quarantine", "chk"))
     stream = read_stream(spark, src, WIRE_MESSAGES, glob="*.parquet", max_files_per_trigger=1, recursiveFileLookup="true")
-    for q in jobs.stream_to_parquet(stream, zone, quarantine, chk, available_now=True):
+    for q in jobs.stream_to_parquet(stream, zone, quarantine, chk, dedupe_lateness=lateness, available_now=True):
         q.awaitTermination()
     _write_files(spark, os.path.join(src, "again"), WIRE_MESSAGES, [[(1, "s1", T0, good)]])
     stream = read_stream(spark, src, WIRE_MESSAGES, glob="*.parquet", max_files_per_trigger=1, recursiveFileLookup="true")
-    for q in jobs.stream_to_parquet(stream, zone, quarantine, chk, available_now=True):
+    for q in jobs.stream_to_parquet(stream, zone, quarantine, chk, dedupe_lateness=lateness, available_now=True):
         q.awaitTermination()
     assert [r.message_id for r in spark.read.parquet(zone).collect()] == [1]
     assert sorted(r.message_id for r in spark.read.parquet(quarantine).collect()) == [2, 3]

@@ -76,8 +76,10 @@ def stream_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "stream_to_parquet")
     zone, quarantine = os.path.join(base, "zone"), os.path.join(base, "quarantine")
+    # Messages arrive in enqueue order and a redelivery repeats the whole row, so seen ids can be
+    # forgotten an hour behind the newest enqueue time; the dedupe state stays bounded.
     _run(*jobs.stream_to_parquet(_stream(spark, root, "wire_messages", WIRE_MESSAGES), zone, quarantine,
-                                 os.path.join(base, "checkpoint"), available_now=True))
+                                 os.path.join(base, "checkpoint"), dedupe_lateness="1 hour", available_now=True))
     return spark.read.schema(
         "message_id bigint, site_id string, enqueued_at timestamp, entity_id string, state string, "
         "last_changed string, ts timestamp, date date").parquet(zone)
