@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.timebuckets import day_start_utc, days_between, local_date, seconds_between
-from wattlake.operators.sequence import chunk_of, with_neighbor
+from wattlake.operators.sequence import chunk_of, collapse_copies, with_neighbor
 
 SERIES = ["site_id", "entity_id"]
 
@@ -25,7 +25,8 @@ def holds(typed: DataFrame, max_hold_seconds: float | None = None, until=None) -
     such as streamed data without sentinels); ``until`` (an instant) lets the
     last reading of each series hold up to it.  Both are off by default.
     """
-    seq = with_neighbor(typed.filter(F.col("ts").isNotNull()), SERIES, ["ts"], "next")
+    rows = collapse_copies(typed.filter(F.col("ts").isNotNull()), SERIES + ["source", "ts", "state", "watts"])
+    seq = with_neighbor(rows, SERIES, ["ts"], "next")
     end = F.col("next_ts")
     if until is not None:
         limit = F.lit(until).cast("timestamp")
@@ -84,9 +85,10 @@ def run_cycles(typed: DataFrame) -> DataFrame:
     A zero, negative, sentinel or junk row ends a run.  The run number of a
     row is the count of breaking rows before it; it is a prefix sum within
     the chunk plus the breaks of all earlier chunks (a small window over the
-    per-chunk totals), so no series is sorted in one task.
+    per-chunk totals), so no series is sorted in one task.  Exact copies of a
+    reading are collapsed first and counted back into ``readings``.
     """
-    rows = typed.filter(F.col("ts").isNotNull())
+    rows = collapse_copies(typed.filter(F.col("ts").isNotNull()), SERIES + ["ts", "state", "watts"])
     seq = with_neighbor(rows, SERIES, ["ts"], "next")
     on = F.coalesce(F.col("watts") > 0, F.lit(False))
     seq = seq.withColumn("_brk", F.when(on, 0).otherwise(1))
@@ -104,7 +106,7 @@ def run_cycles(typed: DataFrame) -> DataFrame:
     return (runs.groupBy(*SERIES, "_run")
             .agg(F.min("ts").alias("run_start"),
                  F.max_by("next_ts", F.struct("_chunk", "_rn")).alias("run_end"),
-                 F.count(F.lit(1)).alias("readings"),
+                 F.sum("_copies").alias("readings"),
                  F.max("watts").alias("max_watts"),
                  F.sum("_hold_kwh").alias("kwh"))
             .select(*SERIES, "run_start", "run_end", "readings", "max_watts", "kwh"))

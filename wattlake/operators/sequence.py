@@ -70,3 +70,13 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], cols: Sequence[str], direc
         out = out.withColumn(f"{direction}_{c}",
                              F.when(has_inside, F.col(f"_in_{c}")).otherwise(F.col(f"_across.{c}")))
     return out.drop("_across", "_in_has", *[f"_in_{c}" for c in cols])
+
+
+def collapse_copies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per distinct ``cols`` with its multiplicity ``_copies`` (combined map-side).
+
+    Exact copies of a reading sit next to each other in series order, so they
+    add nothing to holds or steps; collapsing them first keeps a reading
+    repeated many times from filling one window task.
+    """
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
