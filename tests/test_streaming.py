@@ -119,3 +119,55 @@ def test_stream_state_changes_equal_batch(spark, scratch, data_dir):
     b = sorted(queries.filter_allowed_entities(spark, root)
                .filter(F.col("state").isNotNull() & ~F.col("state").isin("", "unknown", "unavailable")).collect())
     assert a == b
+
+
+def test_minute_means_restart_neither_loses_nor_repeats_windows(spark, scratch):
+    src = os.path.join(scratch, "msgs")
+
+    def msg(i, sec, state):
+        t = (T0 + dt.timedelta(seconds=sec)).isoformat() + "+00:00"
+        return (i, "s1", T0, json.dumps({"entity_id": "sensor.m", "state": state, "last_changed": t}).encode())
+    _write_files(spark, src, WIRE_MESSAGES, [[msg(1, 10, "10"), msg(2, 20, "20")], [msg(3, 130, "5")]])
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+
+    def run():
+        stream = read_stream(spark, src, WIRE_MESSAGES, glob="*.parquet", max_files_per_trigger=1,
+                             recursiveFileLookup="true")
+        jobs.stream_minute_avg(stream, out, chk, available_now=True).awaitTermination()
+    run()
+    _write_files(spark, os.path.join(src, "later"), WIRE_MESSAGES, [[msg(4, 140, "7"), msg(2, 20, "20")],
+                                                                    [msg(5, 400, "1")]])
+    run()
+    rows = sorted((r.window_start, r.average_state) for r in spark.read.parquet(out).collect())
+    assert rows == [(T0, 15.0), (T0 + dt.timedelta(minutes=2), 6.0)]
+
+
+def test_dedupe_events_across_restart(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _write_files(spark, src, BUS_EVENTS, [[_event(1, 0, 1), _event(1, 0, 1), _event(2, 5, 1)]])
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    jobs.dedupe_events(_events_stream(spark, src), out, chk, available_now=True).awaitTermination()
+    _write_files(spark, os.path.join(src, "again"), BUS_EVENTS, [[_event(2, 5, 1), _event(3, 9, 1)]])
+    jobs.dedupe_events(_events_stream(spark, src), out, chk, available_now=True).awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
+def test_failed_send_is_replayed_from_the_checkpoint(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _write_files(spark, src, BUS_EVENTS, [[_event(1, 0, 1)], [_event(2, 10, 1)], [_event(3, 20, 1)]])
+    outbox, chk = os.path.join(scratch, "outbox"), os.path.join(scratch, "chk")
+    failures = {"left": 1}
+
+    def flaky(batch, batch_id):
+        batch.write.mode("overwrite").parquet(os.path.join(outbox, f"batch_id={batch_id}"))
+        if batch_id == 1 and failures["left"]:
+            failures["left"] -= 1
+            raise RuntimeError("made-up broker outage")
+
+    changes = events.valid_allowed_changes(_events_stream(spark, src), None)
+    q = jobs.publish_state_changes(changes, outbox, chk, available_now=True, sender=flaky)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    changes = events.valid_allowed_changes(_events_stream(spark, src), None)
+    jobs.publish_state_changes(changes, outbox, chk, available_now=True, sender=flaky).awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(outbox).collect()) == [1, 2, 3]

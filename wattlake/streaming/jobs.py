@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -70,14 +70,18 @@ class StaleDropLogger(StreamingQueryListener):
 def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trigger_seconds: float = 5,
                           available_now: bool = False, lateness: str = "10 minutes",
                           max_delay: int = events.MAX_DELAY_SECONDS,
-                          send_interval: int = events.SEND_INTERVAL_SECONDS) -> StreamingQuery:
+                          send_interval: int = events.SEND_INTERVAL_SECONDS,
+                          sender: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Send fresh, valid, allowed state changes as encoded messages on a timer.
 
     Stale events are counted per batch (``observe``) and dropped; redelivered
     events are removed by id within the watermark on ``sent_at`` (events
     arrive in sending order).  Each batch's messages go to
     ``outbox/batch_id=<n>``; stopping after ``processAllAvailable`` (or an
-    ``availableNow`` run) drains what is pending.
+    ``availableNow`` run) drains what is pending.  ``sender(batch, batch_id)``
+    replaces that write (a broker client, say); when it raises, the query
+    stops and the batch is sent again from the checkpoint on restart, so it
+    must be idempotent per batch id.
     """
     flagged = changes.withColumn("_stale", events.is_stale(max_delay, send_interval))
     observed = flagged.observe("publisher", F.count(F.lit(1)).alias("checked"),
@@ -89,7 +93,7 @@ def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trig
     def send(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(outbox, f"batch_id={batch_id}"))
 
-    writer = messages.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(sender or send).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger_seconds, available_now).start()
 
 
