@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 
@@ -47,6 +48,13 @@ def test_publisher_sends_each_fresh_event_once_across_restarts(spark, scratch):
     jobs.publish_state_changes(changes, outbox, chk, available_now=True).awaitTermination()
     sent = spark.read.parquet(outbox).collect()
     assert sorted(r.event_id for r in sent) == [1, 4, 5]
+    logger = jobs.stale_drop_logger(spark)
+    for _ in range(100):  # listener events arrive asynchronously
+        if logger.recent:
+            break
+        time.sleep(0.1)
+    seen = logger.recent
+    assert seen and all(checked >= stale for _, checked, stale in seen.values())
     assert json.loads(bytes(sent[0].value).decode())["entity_id"] == "sensor.a"
 
 

@@ -46,10 +46,14 @@ def use_rocksdb_state(spark) -> None:
 # Publisher ---------------------------------------------------------------------
 
 class StaleDropLogger(StreamingQueryListener):
-    """Logs the stale drops that the publisher observes in each micro-batch."""
+    """Logs the stale drops that the publisher observes in each micro-batch.
+
+    The latest figures per query are kept in ``recent`` (query id -> (batch, checked, stale)).
+    """
 
     def __init__(self, name: str = "publisher"):
         self.name = name
+        self.recent: dict[str, tuple[int, int, int]] = {}
 
     def onQueryStarted(self, event):
         pass
@@ -57,8 +61,9 @@ class StaleDropLogger(StreamingQueryListener):
     def onQueryProgress(self, event):
         metrics = event.progress.observedMetrics.get(self.name)
         if metrics is not None:
-            log.info("batch %s: checked %s, stale dropped %s", event.progress.batchId,
-                     metrics["checked"], metrics["stale"])
+            batch, checked, stale = event.progress.batchId, metrics["checked"], metrics["stale"]
+            self.recent[str(event.progress.id)] = (batch, checked, stale)
+            log.info("publisher batch %s: checked %s, stale dropped %s", batch, checked, stale)
 
     def onQueryIdle(self, event):
         pass
@@ -67,6 +72,18 @@ class StaleDropLogger(StreamingQueryListener):
         pass
 
 
+_STALE_LOGGERS: dict[int, StaleDropLogger] = {}
+
+
+def stale_drop_logger(spark) -> StaleDropLogger:
+    """The session's stale-drop listener, registered once per session."""
+    key = id(spark)
+    if key not in _STALE_LOGGERS:
+        _STALE_LOGGERS[key] = StaleDropLogger()
+        spark.streams.addListener(_STALE_LOGGERS[key])
+    return _STALE_LOGGERS[key]
+
+
 def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trigger_seconds: float = 5,
                           available_now: bool = False, lateness: str = "10 minutes",
                           max_delay: int = events.MAX_DELAY_SECONDS,
@@ -83,6 +100,7 @@ def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trig
     stops and the batch is sent again from the checkpoint on restart, so it
     must be idempotent per batch id.
     """
+    stale_drop_logger(changes.sparkSession)
     flagged = changes.withColumn("_stale", events.is_stale(max_delay, send_interval))
     observed = flagged.observe("publisher", F.count(F.lit(1)).alias("checked"),
                                F.count_if(F.col("_stale")).alias("stale"))
