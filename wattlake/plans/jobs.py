@@ -126,11 +126,13 @@ def landed_zone(spark: SparkSession, root: str) -> str:
 
 
 def land_raw_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Land the raw readings (once per application) and return the zone's current rows."""
     prepare_session(spark)
     return rawzone.read_landed(spark, landed_zone(spark, root))
 
 
 def meter_minute_batch(spark: SparkSession, root: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
+    """Serve one-minute meter means for a day range from the landed zone; returns the served table."""
     prepare_session(spark)
     out = work_path(spark, "serving", "meter_minute")
     run_meter_minute_batch(spark, landed_zone(spark, root), out, start, end)
@@ -140,6 +142,7 @@ def meter_minute_batch(spark: SparkSession, root: str, start: str = FIRST_DAY, e
 
 
 def circuit_minute_batch(spark: SparkSession, root: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
+    """Serve one-minute circuit means for a day range from the landed zone; returns the served table."""
     prepare_session(spark)
     out = work_path(spark, "serving", "circuit_minute")
     inp = Inputs(spark, root)
@@ -151,6 +154,7 @@ def circuit_minute_batch(spark: SparkSession, root: str, start: str = FIRST_DAY,
 
 
 def history_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export history replies as daily files, land them, and return the rows the zone gained."""
     prepare_session(spark)
     inp = Inputs(spark, root)
     base = work_path(spark, "history_export")
@@ -160,6 +164,7 @@ def history_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write one CSV file per site, sensor and day of history and list the files."""
     prepare_session(spark)
     inp = Inputs(spark, root)
     slices = history.history_sensor_day_slices(inp.table("history_responses"))
@@ -167,6 +172,7 @@ def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily, appliance and monthly energy tables and return the daily site report."""
     prepare_session(spark)
     shared_dir(spark)
     report = run_daily_energy_reports(Inputs(spark, root), work_path(spark, "reports"))
@@ -174,6 +180,7 @@ def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_raw_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean rows, a quarantine and a quality report; return the clean rows."""
     inp = Inputs(spark, root)
     return run_validation(inp.typed(), inp.current(), work_path(spark, "validation")).select(
         "site_id", "entity_id", "ts", "state", "watts")

@@ -28,28 +28,34 @@ ROLLUP = ["site_id", "entity_id", "window_start", "average_state", "date"]
 # Typing and cleaning -------------------------------------------------------
 
 def typed_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Current raw readings with a parsed UTC instant and numeric watts; the text is kept."""
     return Inputs(spark, root).typed().select(*TYPED)
 
 
 def state_value_parsing(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct state text of the raw table with its watts, class and row count."""
     return quality.state_value_parsing(Inputs(spark, root).table("readings_raw"))
 
 
 def drop_invalid_states(spark: SparkSession, root: str) -> DataFrame:
+    """Current raw readings without sentinel states (NULL, '', 'unknown', 'unavailable')."""
     return clean.drop_invalid_states(Inputs(spark, root).current()).select(*quality.RAW_COLUMNS)
 
 
 def unwrap_state_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Bus events that carry a new state, its fields unwrapped into columns."""
     return clean.state_changes(Inputs(spark, root).table("bus_events"))
 
 
 def filter_allowed_entities(spark: SparkSession, root: str) -> DataFrame:
+    """State changes of entities on their site's allow-list (sites without a list keep all)."""
     inp = Inputs(spark, root)
     return clean.filter_entities(clean.state_changes(inp.table("bus_events")),
                                  inp.table("stream_filters")).select(*events.CHANGE_COLUMNS)
 
 
 def sensor_short_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor entity id with the short name used in file names and charts."""
     inp = Inputs(spark, root)
     ids = (inp.table("circuits").select("entity_id")
            .unionByName(inp.table("readings_raw").select("entity_id"))
@@ -58,39 +64,46 @@ def sensor_short_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_name_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw file name with its day, entity and naming layout."""
     names = Inputs(spark, root).table("readings_raw").select("file_name").distinct()
     return names.select("file_name", file_keys("file_name").alias("k")).select("file_name", "k.*")
 
 
 def readings_in_date_range(spark: SparkSession, root: str, start: str = "2024-11-01",
                            end: str = "2024-11-07") -> DataFrame:
+    """Current readings whose file day lies in a range of days; absent days are skipped."""
     rows = Inputs(spark, root).current_keyed()
     return rows.filter(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
 
 
 def readings_for_sensors(spark: SparkSession, root: str,
                          appliances: tuple[str, ...] = ("dryer", "water_heater")) -> DataFrame:
+    """Typed readings of the circuits of chosen appliances over the whole history."""
     inp = Inputs(spark, root)
     wanted = inp.table("circuits").filter(F.col("appliance").isin(*appliances)).select("site_id", "entity_id")
     return inp.typed().join(wanted.distinct(), ["site_id", "entity_id"], "left_semi").select(*TYPED)
 
 
 def label_circuits(spark: SparkSession, root: str) -> DataFrame:
+    """Typed readings with clamp, label and appliance of their circuit; unlisted ones keep NULLs."""
     inp = Inputs(spark, root)
     return joins.label_circuits(inp.typed(), inp.table("circuits")).select(
         *TYPED, "clamp", "label", "appliance")
 
 
 def union_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Exported and streamed readings stacked by name, duplicates kept, origin marked."""
     inp = Inputs(spark, root)
     return merge.union_readings(inp.typed(), events.streamed_readings(inp.decoded()))
 
 
 def merge_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """One reading per sensor and instant, the streamed one winning over the exported one."""
     return merge.merge_backfill(union_readings(spark, root))
 
 
 def stream_batch_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and day, the instants each path saw and the ones only one path saw."""
     inp = Inputs(spark, root)
     return merge.stream_batch_diff(inp.typed(), events.streamed_readings(inp.decoded()))
 
@@ -98,22 +111,27 @@ def stream_batch_diff(spark: SparkSession, root: str) -> DataFrame:
 # Rollups -------------------------------------------------------------------
 
 def meter_minute_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean meter demand per series and floored minute, rounded exactly, with the UTC date."""
     return Inputs(spark, root).meter_rollup().select(*ROLLUP)
 
 
 def meter_second_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean meter demand per series and floored second, rounded exactly."""
     return resample.meter_second_avg(Inputs(spark, root).typed("meter")).select(*ROLLUP)
 
 
 def meter_quarter_hour_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean meter demand per series and nearest quarter hour, rounded exactly."""
     return resample.meter_quarter_hour_avg(Inputs(spark, root).typed("meter")).select(*ROLLUP)
 
 
 def meter_hour_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean meter demand per series and nearest hour, rounded exactly."""
     return resample.meter_hour_avg(Inputs(spark, root).typed("meter")).select(*ROLLUP)
 
 
 def sensor_window_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded one-minute mean power of every circuit sensor."""
     return resample.sensor_window_avg(Inputs(spark, root).typed("circuits"))
 
 
@@ -121,6 +139,7 @@ def rollup_time_range(spark: SparkSession, root: str, first_day: str = "2024-11-
                       last_day: str = "2024-11-30") -> DataFrame:
     # The time predicate is stated on the rollup and on the raw instants (widened
     # by a bucket) so that rows outside the range are dropped before the shuffle.
+    """The meter minute rollup for a range of whole UTC days."""
     inp = Inputs(spark, root)
     lo = F.to_timestamp(F.lit(first_day)) - F.expr("interval 1 minute")
     hi = F.to_timestamp(F.lit(last_day)) + F.expr("interval 1 day 1 minute")
@@ -129,28 +148,34 @@ def rollup_time_range(spark: SparkSession, root: str, first_day: str = "2024-11-
 
 
 def ordered_series(spark: SparkSession, root: str) -> DataFrame:
+    """The meter minute rollup ordered by series and time, as a dashboard reads it."""
     return resample.ordered_series(Inputs(spark, root).meter_rollup()).select(*ROLLUP)
 
 
 def latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's most recent valid reading."""
     return series.latest_state(Inputs(spark, root).typed())
 
 
 def load_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of one-minute meter load per series and day."""
     return series.load_quantiles(Inputs(spark, root).meter_rollup())
 
 
 def meter_step_events(spark: SparkSession, root: str) -> DataFrame:
+    """Step changes of at least 500 W between consecutive meter readings."""
     return series.step_events(Inputs(spark, root).typed("meter"), STEP_THRESHOLD_WATTS)
 
 
 # Energy and reports --------------------------------------------------------
 
 def energy_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Energy pieces of every hold, cut at the site's local midnights."""
     return Inputs(spark, root).pieces()
 
 
 def daily_circuit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, minimum, maximum, energy and covered seconds per circuit and local day."""
     inp = Inputs(spark, root)
     typed = inp.typed("circuits")
     pieces = energy.energy_intervals(typed, inp.table("sites"))
@@ -158,49 +183,59 @@ def daily_circuit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_site_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-home energy per site and local day: the meter when it reports, else the circuits."""
     return reports.daily_site_usage(Inputs(spark, root).pieces())
 
 
 def daily_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    """Highest one-minute mean load per meter series and local day."""
     inp = Inputs(spark, root)
     return reports.daily_peak_load(inp.meter_rollup(), inp.table("sites"))
 
 
 def time_of_peak(spark: SparkSession, root: str) -> DataFrame:
+    """When each meter's daily peak one-minute load happened (earliest tie)."""
     inp = Inputs(spark, root)
     return reports.time_of_peak(inp.meter_rollup(), inp.table("sites"))
 
 
 def appliance_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each appliance's share of its site's monitored circuit energy, legs added up."""
     inp = Inputs(spark, root)
     pieces = energy.energy_intervals(inp.typed("circuits"), inp.table("sites"))
     return reports.appliance_share(pieces, inp.table("circuits"))
 
 
 def appliance_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Time-weighted load per appliance and UTC hour, legs added up."""
     inp = Inputs(spark, root)
     return reports.appliance_trend(energy.hourly_intervals(inp.typed("circuits")), inp.table("circuits"))
 
 
 def monthly_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-home energy per site and calendar month, with observed days and the site's mean month."""
     return reports.monthly_usage(daily_site_usage(spark, root))
 
 
 def period_change(spark: SparkSession, root: str, before=("2024-10-01", "2024-10-01"),
                   after=("2024-11-01", "2024-11-01")) -> DataFrame:
+    """Change in percent of each site's mean monthly use between two periods."""
     return reports.period_change(monthly_usage(spark, root), before, after)
 
 
 def appliance_run_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive non-zero circuit readings with their energy."""
     return energy.run_cycles(Inputs(spark, root).typed("circuits"))
 
 
 def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean one-minute load by local hour, for weekdays and weekends, per site."""
     inp = Inputs(spark, root)
     return reports.weekday_hour_profile(inp.meter_rollup(), inp.table("sites"))
 
 
 def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Daily site energy joined with the day's meter peak, without writing tables."""
     inp = Inputs(spark, root)
     sites = inp.table("sites")
     peaks = reports.time_of_peak(inp.meter_rollup(), sites)
@@ -210,19 +245,23 @@ def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
 # Quality and outages -------------------------------------------------------
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor: rows, bad times, sentinels, non-numeric states, negatives, repeats and time span."""
     inp = Inputs(spark, root)
     return quality.quality_report(inp.current(), inp.typed())
 
 
 def missing_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes missing from each meter series' rollup between its first and last bucket."""
     return quality.missing_buckets(Inputs(spark, root).meter_rollup())
 
 
 def flag_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with its series' Tukey fences (exact quartiles) and an outlier flag."""
     return quality.flag_outliers(Inputs(spark, root).typed())
 
 
 def flag_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """As flag_outliers, with approximate quartiles for long histories."""
     return quality.flag_outliers(Inputs(spark, root).typed(), approx=True)
 
 
@@ -231,16 +270,19 @@ def _valid_site_readings(inp: Inputs) -> DataFrame:
 
 
 def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Silent gaps of more than 15 minutes between a site's valid readings."""
     return outages.detect_gaps(_valid_site_readings(Inputs(spark, root)), GAP_THRESHOLD_SECONDS)
 
 
 def annotate_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Each detected gap with the outage note that overlaps it first."""
     inp = Inputs(spark, root)
     gaps = outages.detect_gaps(_valid_site_readings(inp), GAP_THRESHOLD_SECONDS)
     return outages.annotate_outages(gaps, inp.table("outages"))
 
 
 def outage_note_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct outage note with the gaps it overlaps and the seconds of overlap."""
     inp = Inputs(spark, root)
     gaps = outages.detect_gaps(_valid_site_readings(inp), GAP_THRESHOLD_SECONDS)
     return outages.outage_note_reconciliation(gaps, inp.table("outages"))
@@ -248,69 +290,84 @@ def outage_note_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_sensor_days(spark: SparkSession, root: str, start: str = HISTORY_FIRST_DAY,
                         end: str = HISTORY_LAST_DAY) -> DataFrame:
+    """Expected sensor-days of a day range that have no raw file."""
     inp = Inputs(spark, root)
     expected = quality.expected_sensors(inp.table("circuits"), inp.table("sites"))
     return quality.missing_sensor_days(expected, quality.present_sensor_days(inp.current()), start, end)
 
 
 def circuit_catalog_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Listed circuits against the circuit sensors that report, with a status."""
     inp = Inputs(spark, root)
     return quality.circuit_catalog_audit(inp.table("circuits"), inp.current())
 
 
 def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files landed more than once or holding repeated rows."""
     return quality.duplicate_files(Inputs(spark, root).table("readings_raw"))
 
 
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files that first landed more than a week after their day ended."""
     return quality.late_landings(Inputs(spark, root).table("readings_raw"))
 
 
 # Events and messages (batch view of the stream tables) -----------------------
 
 def drop_stale(spark: SparkSession, root: str) -> DataFrame:
+    """Valid allowed state changes sent less than 36 s after they fired."""
     return events.drop_stale(Inputs(spark, root).changes())
 
 
 def stale_drop_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Checked and stale state changes per site and sending day."""
     return events.stale_drop_counts(Inputs(spark, root).changes())
 
 
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid allowed state change as one UTF-8 JSON message."""
     return events.encode_events(Inputs(spark, root).changes())
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each broker message decoded into entity, state and time, corrupt ones marked."""
     return Inputs(spark, root).decoded()
 
 
 def send_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Delay from firing to sending per site and day, one count per event."""
     return events.send_delay_stats(Inputs(spark, root).table("bus_events"))
 
 
 def active_sensor_count_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct entities and exact events per site and day on the event stream."""
     return events.active_sensor_count(Inputs(spark, root).changes())
 
 
 # History replies -------------------------------------------------------------
 
 def flatten_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per state object of every parseable history reply."""
     return history.flatten_history(Inputs(spark, root).table("history_responses"))
 
 
 def history_sensor_day_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Each requested sensor's states for its UTC day from the latest usable reply."""
     return history.history_sensor_day_slices(Inputs(spark, root).table("history_responses")).drop("fetched_at")
 
 
 def appliance_disaggregation(spark: SparkSession, root: str) -> DataFrame:
+    """Meter steps attributed to appliances the site does not clamp, from learned signatures."""
     inp = Inputs(spark, root)
     return disaggregation.disaggregate(inp.typed(), inp.table("circuits"))
 
 
 def standby_load(spark: SparkSession, root: str) -> DataFrame:
+    """Always-on load per site and local day: the 5th percentile of its one-minute meter means."""
     inp = Inputs(spark, root)
     return reports.standby_load(inp.meter_rollup(), inp.table("sites"))
 
 
 def unmonitored_load(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-home energy per site and local day that the circuit clamps do not explain."""
     return reports.unmonitored_load(reports.daily_site_usage(Inputs(spark, root).pieces()))

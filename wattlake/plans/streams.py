@@ -35,6 +35,7 @@ def _run(*queries) -> None:
 
 
 def stream_state_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream bus events, keep valid allowed state changes, and return what the sink holds."""
     prepare_session(spark)
     base = work_path(spark, "stream_state_changes")
     out, chk = os.path.join(base, "out"), os.path.join(base, "checkpoint")
@@ -50,6 +51,7 @@ def _changes_schema() -> str:
 
 
 def publish_state_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Run the publisher to the end of the stream and return the messages it sent."""
     prepare_session(spark)
     base = work_path(spark, "publisher")
     outbox = os.path.join(base, "outbox")
@@ -72,6 +74,7 @@ def publish_stream_trigger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_to_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Land decoded broker messages exactly once by day and return the raw zone."""
     prepare_session(spark)
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "stream_to_parquet")
@@ -86,6 +89,7 @@ def stream_to_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_minute_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Build one-minute means from the message stream and return the closed windows."""
     prepare_session(spark)
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "stream_minute_avg")
@@ -97,6 +101,7 @@ def stream_minute_avg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Keep each sensor's newest state from the event stream and return the current view."""
     prepare_session(spark)
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "live_latest_state")
@@ -107,6 +112,7 @@ def live_latest_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_redelivered_events(spark: SparkSession, root: str) -> DataFrame:
+    """Remove redelivered bus events from the stream and return one row per event."""
     prepare_session(spark)
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "dedupe_events")
@@ -117,6 +123,7 @@ def dedupe_redelivered_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_outage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Track per-site silences on the event stream and return the closed alerts."""
     prepare_session(spark)
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "outage_alerts")
