@@ -179,3 +179,14 @@ def test_failed_send_is_replayed_from_the_checkpoint(spark, scratch):
     changes = events.valid_allowed_changes(_events_stream(spark, src), None)
     jobs.publish_state_changes(changes, outbox, chk, available_now=True, sender=flaky).awaitTermination()
     assert sorted(r.event_id for r in spark.read.parquet(outbox).collect()) == [1, 2, 3]
+
+
+def test_stale_drops_are_reported_per_batch(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _write_files(spark, src, BUS_EVENTS, [[_event(1, 0, 1), _event(2, 10, 40)], [_event(3, 20, 100)]])
+    changes = events.valid_allowed_changes(_events_stream(spark, src), None)
+    q = jobs.publish_state_changes(changes, os.path.join(scratch, "outbox"), os.path.join(scratch, "chk"),
+                                   available_now=True, stale_listener=False)
+    q.awaitTermination()
+    counts = jobs.log_stale_drops(q)
+    assert sum(c for _, c, _ in counts) == 3 and sum(s for _, _, s in counts) == 2

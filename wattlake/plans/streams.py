@@ -34,6 +34,11 @@ def _run(*queries) -> None:
         q.awaitTermination()
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """State partitions for stateful streams: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stream bus events, keep valid allowed state changes, and return what the sink holds."""
     prepare_session(spark)
@@ -55,8 +60,11 @@ def publish_state_changes(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     base = work_path(spark, "publisher")
     outbox = os.path.join(base, "outbox")
-    _run(jobs.publish_state_changes(_changes_stream(spark, root), outbox, os.path.join(base, "checkpoint"),
-                                    available_now=True))
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = jobs.publish_state_changes(_changes_stream(spark, root), outbox, os.path.join(base, "checkpoint"),
+                                       available_now=True, stale_listener=False)
+    _run(q)
+    jobs.log_stale_drops(q)
     return spark.read.schema("event_id bigint, site_id string, value binary, batch_id bigint") \
         .parquet(outbox).select("event_id", "site_id", "value")
 
@@ -66,10 +74,12 @@ def publish_stream_trigger(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     base = work_path(spark, "publisher_timer")
     outbox = os.path.join(base, "outbox")
-    q = jobs.publish_state_changes(_changes_stream(spark, root), outbox, os.path.join(base, "checkpoint"),
-                                   trigger_seconds=5)
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = jobs.publish_state_changes(_changes_stream(spark, root), outbox, os.path.join(base, "checkpoint"),
+                                       trigger_seconds=5, stale_listener=False)
     q.processAllAvailable()
     q.stop()
+    jobs.log_stale_drops(q)
     return spark.read.schema("event_id bigint, site_id string, value binary, batch_id bigint").parquet(outbox)
 
 
@@ -81,8 +91,11 @@ def stream_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     zone, quarantine = os.path.join(base, "zone"), os.path.join(base, "quarantine")
     # Messages arrive in enqueue order and a redelivery repeats the whole row, so seen ids can be
     # forgotten an hour behind the newest enqueue time; the dedupe state stays bounded.
-    _run(*jobs.stream_to_parquet(_stream(spark, root, "wire_messages", WIRE_MESSAGES), zone, quarantine,
-                                 os.path.join(base, "checkpoint"), dedupe_lateness="1 hour", available_now=True))
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        queries = jobs.stream_to_parquet(_stream(spark, root, "wire_messages", WIRE_MESSAGES), zone, quarantine,
+                                         os.path.join(base, "checkpoint"), dedupe_lateness="1 hour",
+                                         available_now=True)
+    _run(*queries)
     return spark.read.schema(
         "message_id bigint, site_id string, enqueued_at timestamp, entity_id string, state string, "
         "last_changed string, ts timestamp, date date").parquet(zone)
@@ -94,8 +107,10 @@ def stream_minute_avg(spark: SparkSession, root: str) -> DataFrame:
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "stream_minute_avg")
     out = os.path.join(base, "out")
-    _run(jobs.stream_minute_avg(_stream(spark, root, "wire_messages", WIRE_MESSAGES), out,
-                                os.path.join(base, "checkpoint"), available_now=True))
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = jobs.stream_minute_avg(_stream(spark, root, "wire_messages", WIRE_MESSAGES), out,
+                                   os.path.join(base, "checkpoint"), available_now=True)
+    _run(q)
     return spark.read.schema("site_id string, entity_id string, window_start timestamp, average_state double") \
         .parquet(out)
 
@@ -106,8 +121,10 @@ def live_latest_state(spark: SparkSession, root: str) -> DataFrame:
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "live_latest_state")
     updates = os.path.join(base, "updates")
-    _run(jobs.live_latest_state(_changes_stream(spark, root), updates, os.path.join(base, "checkpoint"),
-                                available_now=True))
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = jobs.live_latest_state(_changes_stream(spark, root), updates, os.path.join(base, "checkpoint"),
+                                   available_now=True)
+    _run(q)
     return jobs.read_latest_state(spark, updates)
 
 
@@ -117,8 +134,10 @@ def dedupe_redelivered_events(spark: SparkSession, root: str) -> DataFrame:
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "dedupe_events")
     out = os.path.join(base, "out")
-    _run(jobs.dedupe_events(_stream(spark, root, "bus_events", BUS_EVENTS), out,
-                            os.path.join(base, "checkpoint"), available_now=True))
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = jobs.dedupe_events(_stream(spark, root, "bus_events", BUS_EVENTS), out,
+                               os.path.join(base, "checkpoint"), available_now=True)
+    _run(q)
     return spark.read.schema(BUS_EVENTS).parquet(out)
 
 
@@ -128,7 +147,9 @@ def stream_outage_alerts(spark: SparkSession, root: str) -> DataFrame:
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "outage_alerts")
     alerts = os.path.join(base, "alerts")
-    _run(jobs.stream_outage_alerts(_changes_stream(spark, root), alerts, os.path.join(base, "raised"),
-                                   os.path.join(base, "checkpoint"), available_now=True))
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = jobs.stream_outage_alerts(_changes_stream(spark, root), alerts, os.path.join(base, "raised"),
+                                      os.path.join(base, "checkpoint"), available_now=True)
+    _run(q)
     return spark.read.schema(jobs.ALERT_SCHEMA + ", batch_id bigint").parquet(alerts) \
         .select("site_id", "last_seen", "alert_at", "resumed_at")

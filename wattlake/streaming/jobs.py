@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,6 +29,26 @@ from wattlake.operators.resample import exact_mean
 log = logging.getLogger(__name__)
 
 
+@contextmanager
+def state_partitions(spark, n: int | None):
+    """Start stream queries with ``n`` shuffle (and state store) partitions.
+
+    A stream pins its partition count in its checkpoint when it first starts
+    and runs on a copy of the session, so the caller's setting is restored
+    right after the start.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _trigger(writer, trigger_seconds: float | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -84,11 +105,23 @@ def stale_drop_logger(spark) -> StaleDropLogger:
     return _STALE_LOGGERS[key]
 
 
+def log_stale_drops(query: StreamingQuery, name: str = "publisher") -> list[tuple[int, int, int]]:
+    """Log and return (batch, checked, stale) for each recent batch of a publisher query."""
+    out = []
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics.get(name)
+        if metrics is not None:
+            out.append((progress.batchId, metrics["checked"], metrics["stale"]))
+            log.info("publisher batch %s: checked %s, stale dropped %s", *out[-1])
+    return out
+
+
 def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trigger_seconds: float = 5,
                           available_now: bool = False, lateness: str = "10 minutes",
                           max_delay: int = events.MAX_DELAY_SECONDS,
                           send_interval: int = events.SEND_INTERVAL_SECONDS,
-                          sender: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                          sender: Callable[[DataFrame, int], None] | None = None,
+                          stale_listener: bool = True) -> StreamingQuery:
     """Send fresh, valid, allowed state changes as encoded messages on a timer.
 
     Stale events are counted per batch (``observe``) and dropped; redelivered
@@ -98,9 +131,12 @@ def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trig
     ``availableNow`` run) drains what is pending.  ``sender(batch, batch_id)``
     replaces that write (a broker client, say); when it raises, the query
     stops and the batch is sent again from the checkpoint on restart, so it
-    must be idempotent per batch id.
+    must be idempotent per batch id.  With ``stale_listener`` a session
+    listener logs the counts as batches complete; a run that ends (such as
+    ``availableNow``) can log them afterwards with :func:`log_stale_drops`.
     """
-    stale_drop_logger(changes.sparkSession)
+    if stale_listener:
+        stale_drop_logger(changes.sparkSession)
     flagged = changes.withColumn("_stale", events.is_stale(max_delay, send_interval))
     observed = flagged.observe("publisher", F.count(F.lit(1)).alias("checked"),
                                F.count_if(F.col("_stale")).alias("stale"))
