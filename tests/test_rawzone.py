@@ -77,3 +77,26 @@ def test_csv_with_byte_order_mark_is_read(spark, scratch):
         f.write('"entity_id","state","last_changed"\n"sensor.a","12.5","2024-01-01T00:00:00+00:00"\n')
     rows = rawzone.read_state_csv(spark, path).collect()
     assert [(r.entity_id, r.state) for r in rows] == [("sensor.a", "12.5")]
+
+
+def test_sensor_set_reads_only_listed_sensors(spark, scratch):
+    zone = os.path.join(scratch, "zone")
+    rows = [_row("s1", "2024-01-01", "a", "1", L1), _row("s1", "2024-01-01", "b", "2", L1),
+            _row("s2", "2024-01-02", "a", "3", L1)]
+    rawzone.land_raw(_raw(spark, rows), zone)
+    wanted = spark.createDataFrame([("s1", "sensor.a"), ("s1", "sensor.a"), ("s9", "sensor.z")],
+                                   "site_id string, entity_id string")
+    got = rawzone.read_sensor_set(spark, zone, "circuits", wanted, "2024-01-01", "2024-01-02").collect()
+    assert [(r.site_id, r.entity_id, r.state) for r in got] == [("s1", "sensor.a", "1")]
+
+
+def test_serving_table_single_file_and_by_day(spark, scratch):
+    df = spark.createDataFrame([("s1", "2024-01-01", 1.0), ("s1", "2024-01-02", 2.0)],
+                               "site_id string, date string, v double").repartition(3)
+    one, by_day = os.path.join(scratch, "one"), os.path.join(scratch, "by_day")
+    rawzone.write_serving_parquet(df, one, single_file=True)
+    rawzone.write_serving_parquet(df, by_day)
+    assert len([f for f in os.listdir(one) if f.endswith(".parquet")]) == 1
+    assert sorted(d for d in os.listdir(by_day) if d.startswith("date=")) == ["date=2024-01-01", "date=2024-01-02"]
+    rawzone.write_serving_parquet(df.filter("v > 1"), by_day)  # a rerun replaces the table
+    assert spark.read.parquet(by_day).count() == 1
