@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from wattlake.functions.parsing import is_valid_state, parse_event_time, parse_state, source_date
 
 
-def typed_readings(current: DataFrame) -> DataFrame:
-    """Give raw rows a UTC instant ``ts`` and numeric ``watts``; the text is kept."""
+def typed_readings(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Give raw rows a UTC instant ``ts`` and numeric ``watts``; the text is kept.
+
+    ``keep`` names further raw columns to carry (such as ``landed_at``).
+    """
     return current.select(
         "site_id", "entity_id", "source", "file_name",
         parse_event_time("last_changed").alias("ts"),
         "state",
         parse_state("state").alias("watts"),
         source_date("last_changed").alias("source_date"),
+        *keep,
     )
 
 

@@ -51,6 +51,31 @@ def resample(df: DataFrame, seconds: int, align: str = "floor", digits: int | No
     return out
 
 
+def resample_latest_landing(typed: DataFrame, latest: DataFrame, seconds: int, align: str = "floor",
+                            digits: int | None = 2, keys: Sequence[str] = SERIES,
+                            with_date: bool = True) -> DataFrame:
+    """:func:`resample` over the rows of each file's latest landing, without shuffling raw rows.
+
+    ``typed`` carries ``file_name`` and ``landed_at`` of every landing;
+    ``latest`` holds (site_id, file_name, landed_at) of the landing to keep.
+    Readings are first reduced map-side to exact partial sums per (keys,
+    bucket, file, landing); only those partials meet ``latest`` and are
+    merged, so the shuffle carries one row per series, bucket and landing.
+    """
+    dec = F.col("watts").cast("decimal(38,10)")
+    partial = (typed.filter(F.col("ts").isNotNull())
+               .groupBy(*keys, bucket("ts", seconds, align).alias("window_start"), "file_name", "landed_at")
+               .agg(F.sum(dec).alias("_sum"), F.count(dec).alias("_n"), F.sum("watts").alias("_fsum")))
+    kept = partial.join(latest, ["site_id", "file_name", "landed_at"], "left_semi")
+    total, n = F.sum("_sum"), F.sum("_n")
+    mean = (F.round(total / n, digits).cast("double") if digits is not None
+            else (F.sum("_fsum") / n))
+    out = kept.groupBy(*keys, "window_start").agg(F.when(n > 0, mean).alias("average_state"))
+    if with_date:
+        out = out.withColumn("date", bucket_date("window_start"))
+    return out
+
+
 def meter_minute_avg(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Mean per floored minute, two decimals, with the bucket's UTC date."""
     return resample(df, 60, "floor", 2, keys)

@@ -38,8 +38,27 @@ class Inputs:
     def typed(self, source: str | None = None) -> DataFrame:
         return clean.typed_readings(self.current(source))
 
+    def typed_all_landings(self, source: str | None = None) -> DataFrame:
+        """Typed readings of every landing, with ``landed_at`` (for landing-aware aggregates)."""
+        raw = self.table("readings_raw")
+        if source is not None:
+            raw = raw.filter(F.col("source") == source)
+        return clean.typed_readings(raw, keep=("landed_at",))
+
+    def latest_landings(self, source: str | None = None) -> DataFrame:
+        raw = self.table("readings_raw")
+        if source is not None:
+            raw = raw.filter(F.col("source") == source)
+        return raw.groupBy("site_id", "file_name").agg(F.max("landed_at").alias("landed_at"))
+
+    def rollup(self, source: str, seconds: int, align: str = "floor", digits: int | None = 2,
+               with_date: bool = True) -> DataFrame:
+        """Bucket means over current rows, aggregated before the landing filter."""
+        return resample.resample_latest_landing(self.typed_all_landings(source), self.latest_landings(source),
+                                                seconds, align, digits, with_date=with_date)
+
     def meter_rollup(self) -> DataFrame:
-        return resample.meter_minute_avg(self.typed("meter"))
+        return self.rollup("meter", 60)
 
     def pieces(self) -> DataFrame:
         return energy.energy_intervals(self.typed(), self.table("sites"))

@@ -117,22 +117,22 @@ def meter_minute_avg(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_second_avg(spark: SparkSession, root: str) -> DataFrame:
     """Mean meter demand per series and floored second, rounded exactly."""
-    return resample.meter_second_avg(Inputs(spark, root).typed("meter")).select(*ROLLUP)
+    return Inputs(spark, root).rollup("meter", 1).select(*ROLLUP)
 
 
 def meter_quarter_hour_avg(spark: SparkSession, root: str) -> DataFrame:
     """Mean meter demand per series and nearest quarter hour, rounded exactly."""
-    return resample.meter_quarter_hour_avg(Inputs(spark, root).typed("meter")).select(*ROLLUP)
+    return Inputs(spark, root).rollup("meter", 900, "nearest").select(*ROLLUP)
 
 
 def meter_hour_avg(spark: SparkSession, root: str) -> DataFrame:
     """Mean meter demand per series and nearest hour, rounded exactly."""
-    return resample.meter_hour_avg(Inputs(spark, root).typed("meter")).select(*ROLLUP)
+    return Inputs(spark, root).rollup("meter", 3600, "nearest").select(*ROLLUP)
 
 
 def sensor_window_avg(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded one-minute mean power of every circuit sensor."""
-    return resample.sensor_window_avg(Inputs(spark, root).typed("circuits"))
+    return Inputs(spark, root).rollup("circuits", 60, digits=None, with_date=False)
 
 
 def rollup_time_range(spark: SparkSession, root: str, first_day: str = "2024-11-30",
