@@ -154,7 +154,8 @@ def ordered_series(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's most recent valid reading."""
-    return series.latest_state(Inputs(spark, root).typed())
+    inp = Inputs(spark, root)
+    return series.latest_state_latest_landing(inp.typed_all_landings(), inp.latest_landings())
 
 
 def load_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -265,27 +266,26 @@ def flag_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
     return quality.flag_outliers(Inputs(spark, root).typed(), approx=True)
 
 
-def _valid_site_readings(inp: Inputs) -> DataFrame:
-    return inp.typed().filter(F.col("ts").isNotNull() & is_valid_state("state")).select("site_id", "ts")
+def _site_gaps(inp: Inputs) -> DataFrame:
+    valid = inp.typed_all_landings().filter(F.col("ts").isNotNull() & is_valid_state("state"))
+    return outages.detect_gaps_latest_landing(valid, inp.latest_landings(), GAP_THRESHOLD_SECONDS)
 
 
 def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Silent gaps of more than 15 minutes between a site's valid readings."""
-    return outages.detect_gaps(_valid_site_readings(Inputs(spark, root)), GAP_THRESHOLD_SECONDS)
+    return _site_gaps(Inputs(spark, root))
 
 
 def annotate_outages(spark: SparkSession, root: str) -> DataFrame:
     """Each detected gap with the outage note that overlaps it first."""
     inp = Inputs(spark, root)
-    gaps = outages.detect_gaps(_valid_site_readings(inp), GAP_THRESHOLD_SECONDS)
-    return outages.annotate_outages(gaps, inp.table("outages"))
+    return outages.annotate_outages(_site_gaps(inp), inp.table("outages"))
 
 
 def outage_note_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct outage note with the gaps it overlaps and the seconds of overlap."""
     inp = Inputs(spark, root)
-    gaps = outages.detect_gaps(_valid_site_readings(inp), GAP_THRESHOLD_SECONDS)
-    return outages.outage_note_reconciliation(gaps, inp.table("outages"))
+    return outages.outage_note_reconciliation(_site_gaps(inp), inp.table("outages"))
 
 
 def missing_sensor_days(spark: SparkSession, root: str, start: str = HISTORY_FIRST_DAY,
