@@ -124,9 +124,17 @@ def expected_sensors(circuits: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def present_sensor_days(current: DataFrame) -> DataFrame:
+    """Distinct (site_id, entity_id, file day) of current rows."""
     return current.select(*SERIES, file_day("file_name").alias("date")).distinct()
 
 
+def present_sensor_days_latest_landing(raw: DataFrame, latest: DataFrame) -> DataFrame:
+    """As :func:`present_sensor_days`, reducing each landing to its sensors before the landing filter."""
+    files = raw.select(*SERIES, "file_name", "landed_at").distinct()
+    kept = files.join(latest, ["site_id", "file_name", "landed_at"], "left_semi")
+    return kept.select(*SERIES, file_day("file_name").alias("date")).distinct()
+
+
 def circuit_catalog_audit(circuits: DataFrame, current: DataFrame) -> DataFrame:
     """Listed circuits against the circuit sensors that report, with a status."""
     listed = circuits.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("clamps"))

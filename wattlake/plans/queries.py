@@ -293,7 +293,8 @@ def missing_sensor_days(spark: SparkSession, root: str, start: str = HISTORY_FIR
     """Expected sensor-days of a day range that have no raw file."""
     inp = Inputs(spark, root)
     expected = quality.expected_sensors(inp.table("circuits"), inp.table("sites"))
-    return quality.missing_sensor_days(expected, quality.present_sensor_days(inp.current()), start, end)
+    present = quality.present_sensor_days_latest_landing(inp.table("readings_raw"), inp.latest_landings())
+    return quality.missing_sensor_days(expected, present, start, end)
 
 
 def circuit_catalog_audit(spark: SparkSession, root: str) -> DataFrame:
