@@ -135,11 +135,24 @@ def present_sensor_days_latest_landing(raw: DataFrame, latest: DataFrame) -> Dat
     return kept.select(*SERIES, file_day("file_name").alias("date")).distinct()
 
 
-def circuit_catalog_audit(circuits: DataFrame, current: DataFrame) -> DataFrame:
-    """Listed circuits against the circuit sensors that report, with a status."""
+def circuit_rows_latest_landing(raw: DataFrame, latest: DataFrame) -> DataFrame:
+    """Current circuit rows per sensor, counted per landing before the landing filter."""
+    partial = (raw.filter(F.col("source") == "circuits")
+               .groupBy(*SERIES, "file_name", "landed_at").agg(F.count(F.lit(1)).alias("_n")))
+    kept = partial.join(latest, ["site_id", "file_name", "landed_at"], "left_semi")
+    return kept.groupBy(*SERIES).agg(F.sum("_n").alias("rows"))
+
+
+def circuit_catalog_audit(circuits: DataFrame, current: DataFrame | None = None,
+                          seen: DataFrame | None = None) -> DataFrame:
+    """Listed circuits against the circuit sensors that report, with a status.
+
+    Give either the current rows or ``seen``, their count per sensor (``rows``).
+    """
     listed = circuits.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("clamps"))
-    seen = (current.filter(F.col("source") == "circuits").groupBy(*SERIES)
-            .agg(F.count(F.lit(1)).alias("rows")))
+    if seen is None:
+        seen = (current.filter(F.col("source") == "circuits").groupBy(*SERIES)
+                .agg(F.count(F.lit(1)).alias("rows")))
     out = listed.join(seen, SERIES, "full")
     rows = F.coalesce("rows", F.lit(0)).cast("long")
     is_listed = F.col("clamps").isNotNull()

@@ -300,7 +300,8 @@ def missing_sensor_days(spark: SparkSession, root: str, start: str = HISTORY_FIR
 def circuit_catalog_audit(spark: SparkSession, root: str) -> DataFrame:
     """Listed circuits against the circuit sensors that report, with a status."""
     inp = Inputs(spark, root)
-    return quality.circuit_catalog_audit(inp.table("circuits"), inp.current())
+    seen = quality.circuit_rows_latest_landing(inp.table("readings_raw"), inp.latest_landings())
+    return quality.circuit_catalog_audit(inp.table("circuits"), seen=seen)
 
 
 def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
