@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.names import file_day
-from wattlake.functions.parsing import is_sentinel, parse_state, state_kind
+from wattlake.functions.parsing import is_sentinel, parse_event_time, parse_state, state_kind
 from wattlake.functions.timebuckets import days_between
 from wattlake.operators.sequence import with_neighbor
 
@@ -44,6 +44,35 @@ def quality_report(current: DataFrame, typed: DataFrame) -> DataFrame:
                     F.coalesce("repeats", F.lit(0)).cast("long").alias("repeats"), "first_ts", "last_ts"))
 
 
+def quality_report_latest_landing(raw: DataFrame, latest: DataFrame) -> DataFrame:
+    """:func:`quality_report` over each file's latest landing, counting per landing first.
+
+    Both the per-sensor counts and the repeat counts are reduced per (sensor,
+    file, landing) map-side; only those partials meet ``latest``.
+    """
+    keys = ["site_id", "file_name", "landed_at"]
+    typed = raw.select(*RAW_COLUMNS, parse_state("state").alias("watts"),
+                       parse_event_time("last_changed").alias("ts"))
+    sentinel = is_sentinel("state")
+    partial = (typed.groupBy(*SERIES, "file_name", "landed_at")
+               .agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_if(F.col("ts").isNull()).alias("bad_ts"),
+                    F.count_if(sentinel).alias("sentinels"),
+                    F.count_if(~sentinel & F.col("watts").isNull()).alias("non_numeric"),
+                    F.count_if(F.col("watts") < 0).alias("negatives"),
+                    F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    counts = (partial.join(latest, keys, "left_semi").groupBy(*SERIES)
+              .agg(*[F.sum(c).alias(c) for c in ("rows", "bad_ts", "sentinels", "non_numeric", "negatives")],
+                   F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
+    repeats = (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+               .join(latest, keys, "left_semi")
+               .groupBy(*SERIES).agg(F.sum(F.col("_n") - 1).alias("repeats")))
+    return (counts.join(repeats, SERIES, "left")
+            .select(*SERIES, *[F.col(c).cast("long").alias(c) for c in
+                               ("rows", "bad_ts", "sentinels", "non_numeric", "negatives")],
+                    F.coalesce("repeats", F.lit(0)).cast("long").alias("repeats"), "first_ts", "last_ts"))
+
+
 def quarantine_reason():
     return (F.when(F.col("ts").isNull(), F.lit("bad_ts"))
             .when(is_sentinel("state"), F.lit("sentinel"))

@@ -248,7 +248,7 @@ def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor: rows, bad times, sentinels, non-numeric states, negatives, repeats and time span."""
     inp = Inputs(spark, root)
-    return quality.quality_report(inp.current(), inp.typed())
+    return quality.quality_report_latest_landing(inp.table("readings_raw"), inp.latest_landings())
 
 
 def missing_buckets(spark: SparkSession, root: str) -> DataFrame:
