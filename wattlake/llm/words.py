@@ -97,14 +97,14 @@ class WordBatch:
         return mix(out[at]), at
 
 
-def in_slices(batches, rows: int = 512):
+def in_slices(batches, rows: int = 128):
     """Cut Arrow batches into slices of few rows, so that long texts need little memory at once."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
 
 
-def tally(key_arrays, held: int = 4_000_000):
+def tally(key_arrays, held: int = 1_000_000):
     """Count 64-bit keys over many arrays; yields (sorted keys, counts), usually once.
 
     Keys are combined as they come; when over ``held`` distinct keys gather, what
