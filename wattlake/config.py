@@ -21,6 +21,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC and switch on adaptive execution."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # valid JSON; the last value counts
     if spark.conf.get("spark.sql.adaptive.enabled", "true") != "true":
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     return spark
@@ -33,6 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="wattlake-")
         spark.conf.set(_CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_METER = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})_sensor\.(.+)\.csv$"
-_CIRCUIT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})_(.+)\.csv$"
-_SINGLE_DAY = r"^(.+)-([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+_METER = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})_sensor\.(.+)\.csv\z"
+_CIRCUIT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})_(.+)\.csv\z"
+_SINGLE_DAY = r"^(.+)-([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 SENTINELS = ("", "unknown", "unavailable")
 
 # A plain decimal number: optional minus, ASCII digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # ISO 8601 instant: date, 'T', time, 1 to 6 fraction digits, then 'Z' or a +HH:MM offset.
 INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 
@@ -39,6 +39,14 @@ def parse_event_time(c: Column | str) -> Column:
     return F.when(c.rlike(INSTANT_PATTERN), c.try_cast("timestamp"))
 
 
+def parse_json(c: Column | str) -> Column:
+    """JSON text as VARIANT; NULL unless the whole text is one JSON value (nothing may follow it)."""
+    c = _col(c)
+    whole = (F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(c))
+
+
 def source_date(c: Column | str) -> Column:
     """First ten characters of the raw change time, NULL when shorter."""
     c = _col(c)

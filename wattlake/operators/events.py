@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.parsing import is_valid_state, parse_event_time, parse_state
+from wattlake.functions.parsing import is_valid_state, parse_event_time, parse_json, parse_state
 from wattlake.operators.clean import filter_entities, state_changes
 
 # Publisher settings: events older than delay + interval (whole seconds) are not sent.
@@ -67,7 +67,7 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     text = F.col("value").cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    v = F.when(utf8, F.try_parse_json(text))
+    v = F.when(utf8, parse_json(text))
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     ent_type = F.schema_of_variant(F.try_variant_get(v, "$.entity_id", "variant"))
     ok = is_obj & F.coalesce(ent_type == "STRING", F.lit(False))

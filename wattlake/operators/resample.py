@@ -20,12 +20,16 @@ SERIES = ("site_id", "entity_id")
 
 
 def exact_mean(watts: Column | str, digits: int | None) -> Column:
-    """Mean of non-NULL values; rounded exactly to ``digits`` decimals, or unrounded when None."""
+    """Mean of non-NULL values; rounded exactly to ``digits`` decimals, or unrounded when None.
+
+    Values or sums beyond ``decimal(38,10)`` give the plain mean of doubles, which has no decimals at that size.
+    """
     w = F.col(watts) if isinstance(watts, str) else watts
     if digits is None:
         return F.avg(w)
-    dec = w.cast("decimal(38,10)")
-    return F.round(F.sum(dec) / F.count(dec), digits).cast("double")
+    dec = w.try_cast("decimal(38,10)")
+    exact = F.when(F.count(dec) == F.count(w), F.round(F.try_sum(dec) / F.count(dec), digits).cast("double"))
+    return F.coalesce(exact, F.avg(w))
 
 
 def bucket(ts: Column | str, seconds: int, align: str) -> Column:
@@ -62,14 +66,16 @@ def resample_latest_landing(typed: DataFrame, latest: DataFrame, seconds: int, a
     bucket, file, landing); only those partials meet ``latest`` and are
     merged, so the shuffle carries one row per series, bucket and landing.
     """
-    dec = F.col("watts").cast("decimal(38,10)")
+    dec = F.col("watts").try_cast("decimal(38,10)")
     partial = (typed.filter(F.col("ts").isNotNull())
                .groupBy(*keys, bucket("ts", seconds, align).alias("window_start"), "file_name", "landed_at")
-               .agg(F.sum(dec).alias("_sum"), F.count(dec).alias("_n"), F.sum("watts").alias("_fsum")))
+               .agg(F.try_sum(dec).alias("_sum"), F.count(dec).alias("_exact"), F.count("watts").alias("_n"),
+                    F.sum("watts").alias("_fsum")))
     kept = partial.join(latest, ["site_id", "file_name", "landed_at"], "left_semi")
-    total, n = F.sum("_sum"), F.sum("_n")
-    mean = (F.round(total / n, digits).cast("double") if digits is not None
-            else (F.sum("_fsum") / n))
+    n, mean = F.sum("_n"), F.sum("_fsum") / F.sum("_n")
+    if digits is not None:  # values or sums beyond the decimal type keep the mean of doubles
+        fits = F.bool_and((F.col("_n") == 0) | ((F.col("_exact") == F.col("_n")) & F.col("_sum").isNotNull()))
+        mean = F.coalesce(F.when(fits, F.round(F.try_sum("_sum") / n, digits).cast("double")), mean)
     out = kept.groupBy(*keys, "window_start").agg(F.when(n > 0, mean).alias("average_state"))
     if with_date:
         out = out.withColumn("date", bucket_date("window_start"))

@@ -17,6 +17,7 @@ from wattlake.config import prepare_session, shared_dir, work_path
 from wattlake.operators import clean, energy, quality, reports, resample
 from wattlake.plans.inputs import Inputs
 from wattlake.sources import export, history, rawzone
+from wattlake.sources.tables import check_columns
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +87,7 @@ def run_daily_energy_reports(inp: Inputs, out: str) -> DataFrame:
     report = reports.daily_energy_report(daily, peaks)
 
     def by_day(df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(os.path.join(out, name)))
     by_day(reports.daily_circuit_summary(circuit_typed, circuit_pieces, sites), "daily_circuit_summary")
     by_day(report, "daily_site")
@@ -110,23 +111,16 @@ def run_validation(typed: DataFrame, current: DataFrame, out: str) -> DataFrame:
 
 # (spark, root) wrappers -------------------------------------------------------
 
-_ZONES: dict[tuple[str, str], str] = {}
-
-
-def landed_zone(spark: SparkSession, root: str) -> str:
-    """The raw zone landed from ``root``'s readings, landed once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
-    zone = _ZONES.get(key)
-    if zone is None or not rawzone._exists(spark, os.path.join(zone, "landings")):
-        prepare_session(spark)
-        zone = work_path(spark, "rawzone")
-        rawzone.land_raw(Inputs(spark, root).table("readings_raw"), zone)
-        _ZONES[key] = zone
+def landed_zone(spark: SparkSession, root: str, source: str | None = None) -> str:
+    """Land ``root``'s readings (of one source, if named) in a new raw zone and return its path."""
+    prepare_session(spark)
+    zone, rows = work_path(spark, "rawzone"), Inputs(spark, root).table("readings_raw")
+    rawzone.land_raw(rows.filter(F.col("source") == source) if source else rows, zone)
     return zone
 
 
 def land_raw_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Land the raw readings (once per application) and return the zone's current rows."""
+    """Land the raw readings and return the zone's current rows."""
     prepare_session(spark)
     return rawzone.read_landed(spark, landed_zone(spark, root))
 
@@ -135,7 +129,7 @@ def meter_minute_batch(spark: SparkSession, root: str, start: str = FIRST_DAY, e
     """Serve one-minute meter means for a day range from the landed zone; returns the served table."""
     prepare_session(spark)
     out = work_path(spark, "serving", "meter_minute")
-    run_meter_minute_batch(spark, landed_zone(spark, root), out, start, end)
+    run_meter_minute_batch(spark, landed_zone(spark, root, "meter"), out, start, end)
     return (spark.read.schema("site_id string, entity_id string, window_start timestamp, "
                               "average_state double, date string").parquet(out)
             .select("site_id", "entity_id", "window_start", "average_state", "date"))
@@ -146,7 +140,7 @@ def circuit_minute_batch(spark: SparkSession, root: str, start: str = FIRST_DAY,
     prepare_session(spark)
     out = work_path(spark, "serving", "circuit_minute")
     inp = Inputs(spark, root)
-    run_circuit_minute_batch(spark, landed_zone(spark, root), out, start, end,
+    run_circuit_minute_batch(spark, landed_zone(spark, root, "circuits"), out, start, end,
                              sensors=inp.table("circuits").select("site_id", "entity_id"))
     return (spark.read.schema("site_id string, entity_id string, window_start timestamp, "
                               "average_state double, date date").parquet(out)
@@ -181,6 +175,7 @@ def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_raw_readings(spark: SparkSession, root: str) -> DataFrame:
     """Write clean rows, a quarantine and a quality report; return the clean rows."""
+    check_columns(spark, root, "readings_raw")
     inp = Inputs(spark, root)
     return run_validation(inp.typed(), inp.current(), work_path(spark, "validation")).select(
         "site_id", "entity_id", "ts", "state", "watts")

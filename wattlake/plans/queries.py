@@ -235,14 +235,6 @@ def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.weekday_hour_profile(inp.meter_rollup(), inp.table("sites"))
 
 
-def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Daily site energy joined with the day's meter peak, without writing tables."""
-    inp = Inputs(spark, root)
-    sites = inp.table("sites")
-    peaks = reports.time_of_peak(inp.meter_rollup(), sites)
-    return reports.daily_energy_report(reports.daily_site_usage(inp.pieces()), peaks)
-
-
 # Quality and outages -------------------------------------------------------
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wattlake.config import prepare_session, work_path
 from wattlake.operators import events
 from wattlake.schemas import BUS_EVENTS, WIRE_MESSAGES
-from wattlake.sources.tables import load_table
+from wattlake.sources.tables import is_folder, load_table, table_path
 from wattlake.streaming import jobs
 from wattlake.streaming.sources import read_stream
 
 
 def _stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    return read_stream(spark, root, schema, glob=f"{name}.parquet")
+    if is_folder(spark, table_path(root, name)):
+        return read_stream(spark, table_path(root, name), schema)
+    return read_stream(spark, root, schema, glob=f"{name}.parquet")  # Spark streams folders, not single files
 
 
 def _changes_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +60,7 @@ def _changes_schema() -> str:
 def publish_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Run the publisher to the end of the stream and return the messages it sent."""
     prepare_session(spark)
+    jobs.use_rocksdb_state(spark)
     base = work_path(spark, "publisher")
     outbox = os.path.join(base, "outbox")
     with jobs.state_partitions(spark, _parallelism(spark)):
@@ -72,6 +75,7 @@ def publish_state_changes(spark: SparkSession, root: str) -> DataFrame:
 def publish_stream_trigger(spark: SparkSession, root: str) -> DataFrame:
     """Run the publisher on its 5-second timer, drain it, and list what each batch sent."""
     prepare_session(spark)
+    jobs.use_rocksdb_state(spark)
     base = work_path(spark, "publisher_timer")
     outbox = os.path.join(base, "outbox")
     with jobs.state_partitions(spark, _parallelism(spark)):
@@ -89,12 +93,9 @@ def stream_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     jobs.use_rocksdb_state(spark)
     base = work_path(spark, "stream_to_parquet")
     zone, quarantine = os.path.join(base, "zone"), os.path.join(base, "quarantine")
-    # Messages arrive in enqueue order and a redelivery repeats the whole row, so seen ids can be
-    # forgotten an hour behind the newest enqueue time; the dedupe state stays bounded.
     with jobs.state_partitions(spark, _parallelism(spark)):
         queries = jobs.stream_to_parquet(_stream(spark, root, "wire_messages", WIRE_MESSAGES), zone, quarantine,
-                                         os.path.join(base, "checkpoint"), dedupe_lateness="1 hour",
-                                         available_now=True)
+                                         os.path.join(base, "checkpoint"), available_now=True)
     _run(*queries)
     return spark.read.schema(
         "message_id bigint, site_id string, enqueued_at timestamp, entity_id string, state string, "

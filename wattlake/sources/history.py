@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.parsing import parse_event_time
+from wattlake.functions.parsing import parse_event_time, parse_json
 
 _FIELDS = ("entity_id", "state", "last_changed")
 
@@ -27,7 +27,7 @@ def _is_object(o: Column) -> Column:
 
 def parsed_body(body: Column) -> Column:
     """The body as an array of arrays of objects; NULL unless it is exactly that shape."""
-    v = F.try_parse_json(body)
+    v = parse_json(body)
     shape = F.schema_of_variant(v)
     arrays = F.when(shape.startswith("ARRAY<ARRAY<") | (shape == "ARRAY<VOID>"),
                     F.try_variant_get(v, "$", "array<array<variant>>"))

@@ -29,10 +29,10 @@ from wattlake.schemas import STATE_CSV
 log = logging.getLogger(__name__)
 
 PARTITION_COLUMNS = ("source", "date", "sensor", "site_id")
-NULL_MARK = "\\N"
-_CSV_WRITE = {"header": "true", "quoteAll": "true", "encoding": "UTF-8", "nullValue": NULL_MARK,
+NULL_MARK = "\u0001NULL\u0001"  # control characters: no state text equals it
+_CSV_WRITE = {"header": "true", "quoteAll": "true", "encoding": "UTF-8", "nullValue": NULL_MARK, "escape": '"',
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_CSV_READ = {"header": "true", "encoding": "UTF-8", "nullValue": NULL_MARK,
+_CSV_READ = {"header": "true", "encoding": "UTF-8", "nullValue": NULL_MARK, "escape": '"', "multiLine": "true",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -182,7 +182,7 @@ def read_date_range(spark: SparkSession, root: str, source: str, start: str, end
     missing = [d for d in wanted if d not in have]
     if missing:
         log.warning("no %s files for %d day(s) of %s..%s: %s", source, len(missing), start, end,
-                    ", ".join(missing[:10]) + (" ..." if len(missing) > 10 else ""))
+                    ", ".join(missing))
     df = read_zone_files(spark, root, source) if have else None
     if df is None:
         return spark.createDataFrame([], "entity_id string, state string, last_changed string, "
@@ -204,7 +204,8 @@ def read_sensor_set(spark: SparkSession, root: str, source: str, sensors: DataFr
 def write_serving_parquet(df: DataFrame, path: str, partition_by: str | None = "date",
                           single_file: bool = False) -> None:
     """Replace the served table; partitioned by ``partition_by`` unless ``single_file``."""
-    writer_df = df.coalesce(1) if single_file else df
+    # Rebalancing gathers each day in few files, however many tasks made its rows, and splits large days.
+    writer_df = df.coalesce(1) if single_file else df.hint("rebalance", partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite")
     if partition_by and not single_file:
         writer = writer.partitionBy(partition_by)

@@ -13,6 +13,19 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files, in any store that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
+def check_columns(spark: SparkSession, root: str, name: str) -> None:
+    """Fail if the files of a table lack a declared column; a read with the schema would fill it with NULL."""
+    lacking = set(TABLES[name].fieldNames()) - set(spark.read.parquet(table_path(root, name)).columns)
+    if lacking:
+        raise ValueError(f"table {name} lacks {sorted(lacking)}")
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema (no inference)."""
     schema = TABLES.get(name)

@@ -117,7 +117,7 @@ def log_stale_drops(query: StreamingQuery, name: str = "publisher") -> list[tupl
 
 
 def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trigger_seconds: float = 5,
-                          available_now: bool = False, lateness: str = "10 minutes",
+                          available_now: bool = False,
                           max_delay: int = events.MAX_DELAY_SECONDS,
                           send_interval: int = events.SEND_INTERVAL_SECONDS,
                           sender: Callable[[DataFrame, int], None] | None = None,
@@ -125,8 +125,8 @@ def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trig
     """Send fresh, valid, allowed state changes as encoded messages on a timer.
 
     Stale events are counted per batch (``observe``) and dropped; redelivered
-    events are removed by id within the watermark on ``sent_at`` (events
-    arrive in sending order).  Each batch's messages go to
+    events are removed by id; ids are kept for good, so an event that arrives
+    late for the first time is sent.  Each batch's messages go to
     ``outbox/batch_id=<n>``; stopping after ``processAllAvailable`` (or an
     ``availableNow`` run) drains what is pending.  ``sender(batch, batch_id)``
     replaces that write (a broker client, say); when it raises, the query
@@ -140,8 +140,7 @@ def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trig
     flagged = changes.withColumn("_stale", events.is_stale(max_delay, send_interval))
     observed = flagged.observe("publisher", F.count(F.lit(1)).alias("checked"),
                                F.count_if(F.col("_stale")).alias("stale"))
-    fresh = (observed.filter(~F.col("_stale")).withWatermark("sent_at", lateness)
-             .dropDuplicatesWithinWatermark(["event_id"]))
+    fresh = observed.filter(~F.col("_stale")).dropDuplicates(["event_id"])
     messages = events.encode_events(fresh)
 
     def send(batch: DataFrame, batch_id: int) -> None:
@@ -154,19 +153,16 @@ def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trig
 # Raw zone of decoded messages ------------------------------------------------
 
 def stream_to_parquet(messages: DataFrame, zone: str, quarantine: str, checkpoint: str,
-                      dedupe_lateness: str | None = None, available_now: bool = False,
+                      available_now: bool = False,
                       trigger_seconds: float | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Append decoded messages to ``zone`` partitioned by day, corrupt ones to ``quarantine``.
 
-    Both sinks deduplicate by ``message_id``.  Without ``dedupe_lateness``
-    the seen ids are kept for good (exact; RocksDB state); with it, ids are
-    forgotten once the watermark on ``enqueued_at`` passes them.
+    Both sinks deduplicate by ``message_id``.  The seen ids are kept for good,
+    so a message that comes late is not lost.
     """
     decoded = events.decode_events(messages, keep=("value",))
 
     def once(df: DataFrame) -> DataFrame:
-        if dedupe_lateness:
-            return df.withWatermark("enqueued_at", dedupe_lateness).dropDuplicatesWithinWatermark(["message_id"])
         return df.dropDuplicates(["message_id"])
 
     good = (once(decoded.filter(~F.col("corrupt"))).drop("corrupt", "value")
@@ -229,10 +225,10 @@ def read_latest_state(spark, updates: str) -> DataFrame:
 
 # Redelivery removal ----------------------------------------------------------------
 
-def dedupe_events(bus_events: DataFrame, out: str, checkpoint: str, lateness: str = "10 minutes",
+def dedupe_events(bus_events: DataFrame, out: str, checkpoint: str,
                   available_now: bool = False, trigger_seconds: float | None = None) -> StreamingQuery:
-    """One row per event id; events arrive in sending order, so ids are kept for ``lateness`` of ``sent_at``."""
-    once = bus_events.withWatermark("sent_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
+    """One row per event id; ids are kept for good, so no late event is lost."""
+    once = bus_events.dropDuplicates(["event_id"])
     writer = once.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger_seconds, available_now).start(out)
 
@@ -269,7 +265,9 @@ def _silence_tracker(silence_seconds: int):
         if prev is None:
             return
         state.update((prev.to_pydatetime(), False))
-        state.setTimeoutTimestamp(int((prev + limit).timestamp() * 1000) + 1)
+        # A site's backlog may lie behind the watermark; its timeout is then due at once.
+        due = int((prev + limit).timestamp() * 1000) + 1
+        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
         if rows:
             yield pd.DataFrame(rows, columns=["site_id", "last_seen", "alert_at", "resumed_at"])
 
@@ -281,12 +279,13 @@ def stream_outage_alerts(changes: DataFrame, alerts: str, raised: str, checkpoin
                          trigger_seconds: float | None = None) -> StreamingQuery:
     """Per-site keyed state that raises an alert when a feed is silent for ``silence_seconds``.
 
-    State per site is its last event time.  An event-time timeout at
+    State per site is its last event time.  The watermark follows ``sent_at``, in
+    whose order events arrive, so the backlog of a site that was cut off still counts.  An event-time timeout at
     ``last_seen + silence`` raises an open alert (to ``raised``); the next
     event closes it, and the closed silence (with ``resumed_at``) goes to
     ``alerts``.  Silences still open when the stream ends stay in state.
     """
-    times = changes.select("site_id", "time_fired").withWatermark("time_fired", lateness)
+    times = changes.select("site_id", "time_fired", "sent_at").withWatermark("sent_at", lateness)
     out = times.groupBy("site_id").applyInPandasWithState(
         _silence_tracker(silence_seconds), ALERT_SCHEMA, _SILENCE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
