@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from wattlake.llm.storage import number_rows
+from wattlake.llm.storage import number_rows, store
 from wattlake.llm.tokens import ChunkEncoder
 from wattlake.llm.words import in_slices
 
@@ -131,4 +131,4 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, ke
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Where each piece of each document goes, with the checksum of its ids in place of the ids."""
     pieces = token_pieces(docs, tokenizer, capacity, end_id).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return best_fit(pieces, capacity, order=["doc_id", "piece"])
+    return best_fit(store(pieces, "pieces"), capacity, order=["doc_id", "piece"])  # sorting reads its input twice
