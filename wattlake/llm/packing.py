@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from wattlake.llm.storage import number_rows, store
-from wattlake.llm.tokens import ChunkEncoder
+from wattlake.llm.tokens import encoder as encoder_for
 from wattlake.llm.words import in_slices
 
 
@@ -108,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, ke
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches):
-        encoder = ChunkEncoder(tokenizer)
+        encoder = encoder_for(tokenizer)
         for batch in in_slices(batches, 256):
             rows = []
             for name, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark import TaskContext
 
-from wattlake.llm.tokens import ChunkEncoder
+from wattlake.llm.tokens import encoder as encoder_for
 from wattlake.llm.words import in_slices
 
 BLOCK = 128
@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, k
     kind = docs.schema[key].dataType.simpleString()
 
     def segments(batches):
-        encoder, end, part = ChunkEncoder(tokenizer), int(end_id).to_bytes(4, "little"), TaskContext.get().partitionId()
+        encoder, end, part = encoder_for(tokenizer), int(end_id).to_bytes(4, "little"), TaskContext.get().partitionId()
         keys, lengths, ids, held, first = [], [], [], 0, 0
 
         def segment():
