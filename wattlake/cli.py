@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from wattlake.config import prepare_session
-from wattlake.plans import jobs
+from wattlake.plans import jobs, queries
 from wattlake.plans.inputs import Inputs
 from wattlake.sources import rawzone
 
@@ -41,6 +41,12 @@ def _parser() -> argparse.ArgumentParser:
     rep = sub.add_parser("daily-reports", help="write daily, appliance and monthly energy tables")
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True)
+    rep.add_argument("--start", help="first local day to compute (default: all)")
+    rep.add_argument("--end", help="last local day to compute")
+    fill = sub.add_parser("merge-backfill", help="merge exported and streamed readings into the history")
+    fill.add_argument("--tables", required=True)
+    fill.add_argument("--history", required=True)
+    fill.add_argument("--minutes", required=True, help="one-minute means, rebuilt for changed days")
     val = sub.add_parser("validate", help="split readings into clean rows, quarantine and a quality report")
     val.add_argument("--tables", required=True)
     val.add_argument("--out", required=True)
@@ -61,7 +67,9 @@ def main(argv: list[str] | None = None) -> int:
         inp = Inputs(spark, args.tables)
         jobs.run_history_export(inp.table("history_responses"), inp.table("sites"), args.csv, args.zone)
     elif args.job == "daily-reports":
-        jobs.run_daily_energy_reports(Inputs(spark, args.tables), args.out)
+        jobs.run_daily_energy_reports(Inputs(spark, args.tables), args.out, args.start, args.end)
+    elif args.job == "merge-backfill":
+        jobs.run_backfill_merge(queries.union_readings(spark, args.tables), args.history, args.minutes)
     elif args.job == "validate":
         inp = Inputs(spark, args.tables)
         jobs.run_validation(inp.typed(), inp.current(), args.out)

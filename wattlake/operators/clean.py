@@ -54,6 +54,28 @@ def filter_time_range(df: DataFrame, start_day: str, end_day: str, col: str = "w
     return df.filter((F.col(col) >= start) & (F.col(col) < end))
 
 
+def within_days(df: DataFrame, start: str | None, end: str | None, col: str = "date") -> DataFrame:
+    """Keep rows whose day lies in an inclusive range; a bound that is None is open."""
+    if start:
+        df = df.filter(F.col(col) >= F.lit(str(start)).cast("date"))
+    return df.filter(F.col(col) <= F.lit(str(end)).cast("date")) if end else df
+
+
+def around_days(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Keep the readings that the figures of local days ``start`` to ``end`` depend on.
+
+    These are the readings of the range, widened by a day on both sides for time zones,
+    and of each series the last instant before and the first one after.  The table of
+    these instants has one row per series.
+    """
+    first = F.lit(str(start or "0001-01-02")).cast("timestamp") - F.expr("interval 1 day")
+    last = F.lit(str(end or "9999-12-29")).cast("timestamp") + F.expr("interval 2 days")
+    ts = F.col("ts")
+    edges = df.groupBy("site_id", "entity_id").agg(F.max(F.when(ts < first, ts)).alias("_from"), F.min(F.when(ts > last, ts)).alias("_to"))
+    return (df.join(edges, ["site_id", "entity_id"])
+            .filter(ts.between(F.coalesce("_from", first), F.coalesce("_to", last))).select(df.columns))
+
+
 def state_changes(events: DataFrame) -> DataFrame:
     """Bus events that carry a new state, with its fields unwrapped into columns."""
     return (events.filter(F.col("new_state").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.config import prepare_session, shared_dir, work_path
-from wattlake.operators import clean, energy, quality, reports, resample
+from wattlake.operators import clean, energy, events, merge, quality, reports, resample
 from wattlake.plans.inputs import Inputs
 from wattlake.sources import export, history, rawzone
 from wattlake.sources.tables import check_columns
@@ -71,30 +71,73 @@ def run_history_export(replies: DataFrame, sites: DataFrame, csv_root: str, zone
     return named.select("site_id", "entity_id", "state", "last_changed", "file_name", "source", "date")
 
 
-def run_daily_energy_reports(inp: Inputs, out: str) -> DataFrame:
+def _replace_days(df: DataFrame, path: str) -> None:
+    """Write a table partitioned by ``date``; days without rows in ``df`` keep their files."""
+    (df.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(path))
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The merged history that :func:`run_backfill_merge` keeps."""
+    return spark.read.schema("site_id string, entity_id string, ts timestamp, state string, watts double, "
+                             "origin string, date date").parquet(path)
+
+
+def _day_digests(df: DataFrame) -> DataFrame:
+    """Row count and checksum of each day; equal days have equal digests."""
+    row = F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in df.columns)).cast("decimal(38,0)")
+    return df.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("digest"))
+
+
+def run_backfill_merge(unioned: DataFrame, history_path: str, minutes_path: str) -> None:
+    """Merge exported and streamed readings into the history and rebuild the minute means of changed days.
+
+    ``unioned`` comes from :func:`merge.union_readings`.  Only days whose rows change are
+    written, so a rerun with nothing new writes nothing.  The minute table goes
+    first: if a run stops between the two, the next one finds the days still changed.
+    """
+    spark = unioned.sparkSession
+    shared_dir(spark)
+    merged = merge.merge_backfill(unioned).withColumn("date", F.to_date("ts")).checkpoint()
+    if rawzone.exists(spark, history_path):
+        held = read_history(spark, history_path).join(merged.select("date").distinct(), "date", "left_semi").select(*merged.columns)
+        merged = merge.merge_backfill(held.unionByName(merged)).withColumn("date", F.to_date("ts")).checkpoint()
+        changed = _day_digests(merged).join(_day_digests(held), ["date", "rows", "digest"], "left_anti").select("date").checkpoint()
+        merged = merged.join(changed, "date", "left_semi")
+    _replace_days(resample.resample(merged, 60, with_date=False).withColumn("date", F.to_date("window_start")), minutes_path)
+    _replace_days(merged, history_path)
+
+
+def run_daily_energy_reports(inp: Inputs, out: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Write the daily circuit, daily site, appliance share and monthly tables; return the daily report.
 
-    Day-partitioned tables use dynamic partition overwrite, so a rerun
-    replaces exactly the days it computes.
+    With ``start`` and ``end`` (inclusive local days) only these days are computed and
+    replaced.  Their figures equal those of a full run: of each series, the last
+    reading before and the first one after the range still count, as they bound
+    holds that cross its edges.  Appliance shares and months cover all published days.
     """
     sites, circuits = inp.table("sites"), inp.table("circuits")
     typed = inp.typed()
-    pieces = energy.energy_intervals(typed, sites).checkpoint()
+    if start or end:
+        typed = clean.around_days(typed, start, end)
+
+    def in_range(df: DataFrame) -> DataFrame:
+        return clean.within_days(df, start, end)
+
+    pieces = in_range(energy.energy_intervals(typed, sites)).checkpoint()
     circuit_typed = typed.filter(F.col("source") == "circuits")
     circuit_pieces = pieces.filter(F.col("source") == "circuits")
-    daily = reports.daily_site_usage(pieces)
     peaks = reports.time_of_peak(resample.meter_minute_avg(typed.filter(F.col("source") == "meter")), sites)
-    report = reports.daily_energy_report(daily, peaks)
-
-    def by_day(df: DataFrame, name: str) -> None:
-        (df.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(os.path.join(out, name)))
-    by_day(reports.daily_circuit_summary(circuit_typed, circuit_pieces, sites), "daily_circuit_summary")
-    by_day(report, "daily_site")
-    reports.appliance_share(circuit_pieces, circuits).write.mode("overwrite").parquet(
-        os.path.join(out, "appliance_share"))
-    reports.monthly_usage(daily).write.mode("overwrite").parquet(os.path.join(out, "monthly_usage"))
-    return inp.spark.read.parquet(os.path.join(out, "daily_site"))
+    report = reports.daily_energy_report(reports.daily_site_usage(pieces), in_range(peaks))
+    paths = {n: os.path.join(out, n) for n in ("daily_circuit_summary", "daily_site", "appliance_share", "monthly_usage")}
+    circuit_days = in_range(reports.daily_circuit_summary(circuit_typed, circuit_pieces, sites))
+    _replace_days(circuit_days, paths["daily_circuit_summary"])
+    _replace_days(report, paths["daily_site"])
+    summary = inp.spark.read.schema(circuit_days.schema).parquet(paths["daily_circuit_summary"]).filter("covered_seconds > 0")
+    reports.appliance_share(summary.withColumn("source", F.lit("circuits")), circuits).write.mode("overwrite").parquet(paths["appliance_share"])
+    daily = inp.spark.read.schema(report.schema).parquet(paths["daily_site"])
+    reports.monthly_usage(daily.filter("coalesce(kwh, meter_kwh, circuit_kwh) IS NOT NULL")).write.mode("overwrite").parquet(paths["monthly_usage"])
+    return daily
 
 
 def run_validation(typed: DataFrame, current: DataFrame, out: str) -> DataFrame:
@@ -165,6 +208,14 @@ def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     return export.export_daily_csv(slices, inp.table("sites"), work_path(spark, "daily_csv"))
 
 
+def merge_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Merge exported and streamed readings into a history with its minute table; return the history."""
+    inp, out = Inputs(spark, root), work_path(spark, "backfill")
+    unioned = merge.union_readings(inp.typed(), events.streamed_readings(inp.decoded()))
+    run_backfill_merge(unioned, os.path.join(out, "history"), os.path.join(out, "minutes"))
+    return read_history(spark, os.path.join(out, "history")).drop("date")
+
+
 def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily, appliance and monthly energy tables and return the daily site report."""
     prepare_session(spark)

@@ -97,11 +97,6 @@ def union_readings(spark: SparkSession, root: str) -> DataFrame:
     return merge.union_readings(inp.typed(), events.streamed_readings(inp.decoded()))
 
 
-def merge_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """One reading per sensor and instant, the streamed one winning over the exported one."""
-    return merge.merge_backfill(union_readings(spark, root))
-
-
 def stream_batch_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and day, the instants each path saw and the ones only one path saw."""
     inp = Inputs(spark, root)

@@ -70,7 +70,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reaches."""
     fs, jpath = _hadoop_fs(spark, path)
     return fs.exists(jpath)
 
@@ -102,7 +103,7 @@ def land_raw(raw: DataFrame, root: str) -> DataFrame:
     latest = versions.groupBy("site_id", "file_name").agg(F.max("landed_at").alias("landed_at"))
     entries = (with_file_keys(versions.join(latest, ["site_id", "file_name", "landed_at"], "left_semi"))
                .select(*keys, "file_name", "landed_at", "rows"))
-    had_log = _exists(spark, landings_root)
+    had_log = exists(spark, landings_root)
     if had_log:
         # Never replace a sensor-day with an older landing than the one it holds.
         kept = read_landings(spark, root).select(*keys, F.col("landed_at").alias("_kept"))
