@@ -6,20 +6,28 @@ import os
 
 import pytest
 
+from wattlake.operators import merge
 from wattlake.plans import queries
 
 BATCH = ["meter_minute_avg", "energy_intervals", "daily_circuit_summary", "detect_gaps", "flag_outliers",
-         "merge_backfill", "decode_events", "flatten_history", "appliance_trend", "missing_buckets"]
+         "decode_events", "flatten_history", "appliance_trend", "missing_buckets"]
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _assert_jvm_only(plan: str) -> None:
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
 @pytest.mark.parametrize("name", BATCH)
 def test_batch_plans_stay_in_the_jvm(spark, data_dir, name):
-    plan = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001")))
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    _assert_jvm_only(_plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001"))))
+
+
+def test_backfill_merge_stays_in_the_jvm(spark, data_dir):
+    _assert_jvm_only(_plan(merge.merge_backfill(queries.union_readings(spark, os.path.join(data_dir, "sf0.001")))))
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
