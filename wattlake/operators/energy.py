@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.timebuckets import day_start_utc, days_between, local_date, seconds_between
+from wattlake.functions.timebuckets import seconds_between
+from wattlake.operators.intervals import cut_days, cut_slots
+from wattlake.operators.joins import with_zone
 from wattlake.operators.sequence import chunk_of, collapse_copies, with_neighbor
 
 SERIES = ["site_id", "entity_id"]
@@ -40,53 +42,39 @@ def holds(typed: DataFrame, max_hold_seconds: float | None = None, until=None) -
             .select(*SERIES, "source", "ts", "next_ts", "watts"))
 
 
-def _pieces(h: DataFrame, start, end) -> DataFrame:
-    s = F.greatest(F.col("ts"), start)
-    e = F.least(F.col("next_ts"), end)
-    return (h.select("*", s.alias("start_ts"), e.alias("end_ts"))
-            .filter(F.col("end_ts") > F.col("start_ts"))
-            .withColumn("seconds", seconds_between("start_ts", "end_ts"))
+def with_energy(parts: DataFrame) -> DataFrame:
+    """Add ``seconds`` and ``kwh`` of each interval at its ``watts``."""
+    return (parts.withColumn("seconds", seconds_between("start_ts", "end_ts"))
             .withColumn("kwh", F.col("watts") * F.col("seconds") / F.lit(3_600_000.0)))
 
 
+def _intervals(h: DataFrame) -> DataFrame:
+    return h.withColumnsRenamed({"ts": "start_ts", "next_ts": "end_ts"})
+
+
 def energy_intervals(typed: DataFrame, sites: DataFrame | None, max_hold_seconds: float | None = None,
                      until=None) -> DataFrame:
     """Pieces of each hold cut at the site's local midnights (UTC when the site is unknown)."""
-    h = holds(typed, max_hold_seconds, until)
-    if sites is not None:
-        h = h.join(sites.select("site_id", "tz"), "site_id", "left")
-    else:
-        h = h.withColumn("tz", F.lit(None).cast("string"))
-    last_instant = F.col("next_ts") - F.expr("interval 1 microsecond")
-    exploded = h.withColumn("date", F.explode(days_between(local_date("ts", "tz"),
-                                                           local_date(last_instant, "tz"))))
-    day_start = day_start_utc("date", "tz")
-    day_end = day_start_utc(F.date_add("date", 1), "tz")
-    out = _pieces(exploded, day_start, day_end)
-    return out.select("site_id", "entity_id", "source", "start_ts", "end_ts", "date", "watts",
-                      "seconds", "kwh")
+    h = with_zone(_intervals(holds(typed, max_hold_seconds, until)), sites, ["entity_id", "start_ts"])
+    return with_energy(cut_days(h)).select("site_id", "entity_id", "source", "start_ts", "end_ts", "date", "watts",
+                                           "seconds", "kwh")
 
 
 def hourly_intervals(typed: DataFrame, max_hold_seconds: float | None = None, until=None) -> DataFrame:
     """Pieces of each hold cut at UTC hour edges, labelled by ``window_start``."""
-    h = holds(typed, max_hold_seconds, until)
-    first = F.date_trunc("hour", "ts")
-    last = F.date_trunc("hour", F.col("next_ts") - F.expr("interval 1 microsecond"))
-    exploded = h.withColumn("window_start", F.explode(
-        F.sequence(first, last, F.expr("interval 1 hour"))))
-    out = _pieces(exploded, F.col("window_start"), F.col("window_start") + F.expr("interval 1 hour"))
-    return out.select("site_id", "entity_id", "source", "window_start", "start_ts", "end_ts",
-                      "watts", "seconds", "kwh")
+    h = _intervals(holds(typed, max_hold_seconds, until))
+    return with_energy(cut_slots(h, 3600, "window_start")).select(
+        "site_id", "entity_id", "source", "window_start", "start_ts", "end_ts", "watts", "seconds", "kwh")
 
 
-def run_cycles(typed: DataFrame) -> DataFrame:
-    """Runs of consecutive readings with watts > 0 per series, with their energy.
+def run_rows(typed: DataFrame) -> DataFrame:
+    """Readings with watts > 0 that follow one another in a series, with the number ``_run`` of their run.
 
     A zero, negative, sentinel or junk row ends a run.  The run number of a
     row is the count of breaking rows before it; it is a prefix sum within
     the chunk plus the breaks of all earlier chunks (a small window over the
     per-chunk totals), so no series is sorted in one task.  Exact copies of a
-    reading are collapsed first and counted back into ``readings``.
+    reading are collapsed first; ``_copies`` counts them.
     """
     rows = collapse_copies(typed.filter(F.col("ts").isNotNull()), SERIES + ["ts", "state", "watts"])
     seq = with_neighbor(rows, SERIES, ["ts"], "next")
@@ -99,10 +87,14 @@ def run_cycles(typed: DataFrame) -> DataFrame:
               .agg(F.count_if(~on).alias("_tot")))
     before = Window.partitionBy("_series").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_series", "_chunk", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    runs = (seq.filter(on).join(offsets, ["_series", "_chunk"])
-            .withColumn("_run", F.col("_off") + F.col("_cum"))
-            .withColumn("_hold_kwh", F.coalesce(
-                F.col("watts") * seconds_between("ts", "next_ts") / F.lit(3_600_000.0), F.lit(0.0))))
+    return (seq.filter(on).join(offsets, ["_series", "_chunk"])
+            .withColumn("_run", F.col("_off") + F.col("_cum")))
+
+
+def run_cycles(typed: DataFrame) -> DataFrame:
+    """Runs of consecutive readings with watts > 0 per series, with their energy."""
+    runs = run_rows(typed).withColumn("_hold_kwh", F.coalesce(
+        F.col("watts") * seconds_between("ts", "next_ts") / F.lit(3_600_000.0), F.lit(0.0)))
     return (runs.groupBy(*SERIES, "_run")
             .agg(F.min("ts").alias("run_start"),
                  F.max_by("next_ts", F.struct("_chunk", "_rn")).alias("run_end"),

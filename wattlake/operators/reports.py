@@ -10,25 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.timebuckets import local_date
-from wattlake.operators.joins import appliance_map
+from wattlake.functions.timebuckets import local_date, seconds_between
+from wattlake.operators.intervals import overlap_join
+from wattlake.operators.joins import appliance_map, with_zone
 
 SERIES = ["site_id", "entity_id"]
 
 
-def _with_tz(df: DataFrame, sites: DataFrame | None, how: str = "left") -> DataFrame:
-    if sites is None:
-        return df.withColumn("tz", F.lit(None).cast("string"))
-    return df.join(sites.select("site_id", "tz"), "site_id", how)
-
-
 def daily_circuit_summary(typed: DataFrame, pieces: DataFrame, sites: DataFrame | None) -> DataFrame:
     """Readings, min, max, kWh and covered seconds per series and local day.
 
     Both inputs are reduced to the same (series, date) grain and stacked,
     then combined by one more aggregate instead of a full outer join.
     """
-    rows = (_with_tz(typed.filter(F.col("ts").isNotNull()), sites)
+    rows = (with_zone(typed.filter(F.col("ts").isNotNull()), sites, ["entity_id", "ts"])
             .withColumn("date", local_date("ts", "tz"))
             .groupBy(*SERIES, "date")
             .agg(F.count("watts").alias("readings"), F.min("watts").alias("min_watts"),
@@ -58,7 +53,7 @@ def daily_site_usage(pieces: DataFrame) -> DataFrame:
 
 
 def _local_rollup(rollup: DataFrame, sites: DataFrame | None) -> DataFrame:
-    return (_with_tz(rollup.filter(F.col("average_state").isNotNull()), sites)
+    return (with_zone(rollup.filter(F.col("average_state").isNotNull()), sites, ["entity_id", "window_start"])
             .withColumn("date", local_date("window_start", "tz")))
 
 
@@ -125,8 +120,7 @@ def period_change(monthly: DataFrame, before: tuple[str, str], after: tuple[str,
 
 def weekday_hour_profile(rollup: DataFrame, sites: DataFrame) -> DataFrame:
     """Mean one-minute load by local hour, for weekdays and weekends, per site."""
-    local = (rollup.filter(F.col("average_state").isNotNull())
-             .join(sites.select("site_id", "tz"), "site_id")
+    local = (with_zone(rollup.filter(F.col("average_state").isNotNull()), sites, ["entity_id", "window_start"], "inner")
              .withColumn("_local", F.from_utc_timestamp("window_start", F.coalesce("tz", F.lit("UTC")))))
     dow = F.dayofweek("_local")  # 1 = Sunday, 7 = Saturday
     return (local.groupBy("site_id",
@@ -135,14 +129,39 @@ def weekday_hour_profile(rollup: DataFrame, sites: DataFrame) -> DataFrame:
             .agg(F.avg("average_state").alias("mean_watts"), F.count(F.lit(1)).alias("buckets")))
 
 
+def site_peaks(peaks: DataFrame) -> DataFrame:
+    """Each site's daily peak: the largest over its meters, the earliest minute that reached it."""
+    best = F.min(F.struct((-F.col("peak_watts")).alias("neg"), F.col("peak_time").alias("t")))
+    return (peaks.groupBy("site_id", "date").agg(best.alias("_b"))
+            .select("site_id", "date", (-F.col("_b.neg")).alias("peak_watts"), F.col("_b.t").alias("peak_time")))
+
+
+def peak_load_appliances(pieces: DataFrame, peaks: DataFrame, circuits: DataFrame) -> DataFrame:
+    """What ran at each site's daily peak: the mean load of every appliance in the peak minute.
+
+    ``peaks`` comes from :func:`site_peaks`.  An appliance that was off has 0 W; a day whose
+    peak minute no circuit covers has no row.  Energy pieces meet only the peaks of their hour.
+    """
+    minutes = peaks.select("site_id", F.col("date").alias("_day"), "peak_time", "peak_watts", F.col("peak_time").alias("start_ts"),
+                           (F.col("peak_time") + F.expr("interval 1 minute")).alias("end_ts"))
+    running = (overlap_join(pieces.filter(F.col("source") == "circuits"), minutes, ["site_id"])
+               .groupBy(*SERIES, F.col("_day").alias("date"), "peak_time", "peak_watts")
+               .agg(F.sum(F.col("watts") * seconds_between("start_ts", "end_ts") / 60.0).alias("watts")))
+    return (running.join(appliance_map(circuits), SERIES, "left")
+            .groupBy("site_id", "date", "appliance", "peak_time", "peak_watts").agg(F.sum("watts").alias("watts"))
+            .withColumn("share_pct", F.try_divide(100.0 * F.col("watts"), F.when(F.col("peak_watts") != 0, F.col("peak_watts")))))
+
+
+def counted_source(df: DataFrame) -> DataFrame:
+    """Of rows per site, day and source, those that count for whole-home use: the meter's if it has any that day."""
+    metered = F.max(F.col("source") == "meter").over(Window.partitionBy("site_id", "date"))
+    return (df.withColumn("_counts", F.when(metered, F.lit("meter")).otherwise(F.lit("circuits")))
+            .filter(F.col("source") == F.col("_counts")).drop("_counts"))
+
+
 def daily_energy_report(daily: DataFrame, peaks: DataFrame) -> DataFrame:
     """Daily site usage joined with the day's meter peak (the largest over meters, earliest tie)."""
-    site_peak = (peaks.groupBy("site_id", "date")
-                 .agg(F.min(F.struct((-F.col("peak_watts")).alias("neg"), F.col("peak_time").alias("t")))
-                      .alias("_b"))
-                 .select("site_id", "date", (-F.col("_b.neg")).alias("peak_watts"),
-                         F.col("_b.t").alias("peak_time")))
-    return (daily.join(site_peak, ["site_id", "date"], "full")
+    return (daily.join(site_peaks(peaks), ["site_id", "date"], "full")
             .select("site_id", "date", "kwh", "meter_kwh", "circuit_kwh", "peak_watts", "peak_time"))
 
 

@@ -79,4 +79,6 @@ def collapse_copies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     add nothing to holds or steps; collapsing them first keeps a reading
     repeated many times from filling one window task.
     """
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # The filter is always true.  It keeps the optimizer from merging this step into a later
+    # aggregate, so all that builds on the distinct rows shares one scan and one shuffle.
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 0")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.config import prepare_session, shared_dir, work_path
-from wattlake.operators import clean, energy, events, merge, quality, reports, resample
+from wattlake.operators import clean, energy, events, merge, quality, refresh, reports, resample
 from wattlake.plans.inputs import Inputs
 from wattlake.sources import export, history, rawzone
 from wattlake.sources.tables import check_columns
@@ -71,10 +71,22 @@ def run_history_export(replies: DataFrame, sites: DataFrame, csv_root: str, zone
     return named.select("site_id", "entity_id", "state", "last_changed", "file_name", "source", "date")
 
 
-def _replace_days(df: DataFrame, path: str) -> None:
-    """Write a table partitioned by ``date``; days without rows in ``df`` keep their files."""
+def _replace_days(df: DataFrame, path: str, emptied: DataFrame | None = None) -> None:
+    """Write a table partitioned by ``date``; days without rows in ``df`` keep their files.
+
+    Days in ``emptied`` that have no rows in ``df`` are left without rows.
+    """
+    gone = [r["date"] for r in emptied.join(df.select("date"), "date", "left_anti").distinct().collect()] if emptied is not None else []
     (df.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
+    for day in gone:  # one small write a day; a day is a partition
+        df.limit(0).drop("date").write.mode("overwrite").parquet(os.path.join(path, f"date={day}"))
+
+
+def _published_days(df: DataFrame, path: str) -> DataFrame | None:
+    """The days that a published table of ``df``'s columns holds already."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).select("date").distinct() if rawzone.exists(spark, path) else None
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -131,8 +143,9 @@ def run_daily_energy_reports(inp: Inputs, out: str, start: str | None = None, en
     report = reports.daily_energy_report(reports.daily_site_usage(pieces), in_range(peaks))
     paths = {n: os.path.join(out, n) for n in ("daily_circuit_summary", "daily_site", "appliance_share", "monthly_usage")}
     circuit_days = in_range(reports.daily_circuit_summary(circuit_typed, circuit_pieces, sites))
-    _replace_days(circuit_days, paths["daily_circuit_summary"])
-    _replace_days(report, paths["daily_site"])
+    for df, name in ((circuit_days, "daily_circuit_summary"), (report, "daily_site")):
+        held = _published_days(df, paths[name])
+        _replace_days(df, paths[name], emptied=in_range(held) if held is not None else None)
     summary = inp.spark.read.schema(circuit_days.schema).parquet(paths["daily_circuit_summary"]).filter("covered_seconds > 0")
     reports.appliance_share(summary.withColumn("source", F.lit("circuits")), circuits).write.mode("overwrite").parquet(paths["appliance_share"])
     daily = inp.spark.read.schema(report.schema).parquet(paths["daily_site"])
@@ -140,6 +153,38 @@ def run_daily_energy_reports(inp: Inputs, out: str, start: str | None = None, en
     return daily
 
 
+_DAILY_USAGE = "site_id string, meter_kwh double, circuit_kwh double, kwh double, date date"
+
+
+def publish_daily_usage(raw: DataFrame, sites: DataFrame, path: str) -> None:
+    """Publish whole-home usage per site and local day from all landed readings."""
+    typed = clean.typed_readings(rawzone.current_rows(raw))
+    _replace_days(reports.daily_site_usage(energy.energy_intervals(typed, sites)), path)
+
+
+def run_usage_refresh(raw: DataFrame, sites: DataFrame, path: str, last_run: str) -> DataFrame:
+    """Restate the published daily usage that files landed since ``last_run`` change.
+
+    Returns the restated site days with their old and new kWh (NULL where a side has none).
+    Only partitions of days with a changed figure are written, so a run with nothing new
+    writes nothing, and a run that was cut off can simply be started again.
+    """
+    spark = raw.sparkSession
+    shared_dir(spark)
+    readings = refresh.readings_then_and_now(raw, last_run, sites)
+    edges = refresh.day_edges(readings).checkpoint()
+    days = refresh.days_in_reach(readings, edges).checkpoint()
+    fresh = refresh.usage_of_days(readings, edges, days, sites).checkpoint()
+    published = spark.read.schema(_DAILY_USAGE).parquet(path)
+    changes = refresh.restated(published, fresh, days).checkpoint()
+    dates = changes.select("date").distinct()
+    if not changes.isEmpty():
+        kept = published.join(dates, "date", "left_semi").join(changes, ["site_id", "date"], "left_anti")
+        new = fresh.join(changes, ["site_id", "date"], "left_semi")
+        _replace_days(kept.unionByName(new).checkpoint(), path, emptied=dates)
+    return changes.filter(refresh.differs("old_kwh", "new_kwh")).select("site_id", "date", "old_kwh", "new_kwh")
+
+
 def run_validation(typed: DataFrame, current: DataFrame, out: str) -> DataFrame:
     """Split typed rows into clean and quarantined tables and write the per-sensor quality report."""
     needed = {"ts", "state", "watts", "site_id", "entity_id"}
@@ -224,6 +269,14 @@ def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
     return report.select("site_id", "date", "kwh", "meter_kwh", "circuit_kwh", "peak_watts", "peak_time")
 
 
+def refresh_daily_usage(spark: SparkSession, root: str, last_run: str = "2024-12-02") -> DataFrame:
+    """Publish daily usage as of ``last_run``, then restate what later landings change; return the restated days."""
+    inp, path = Inputs(spark, root), work_path(spark, "daily_usage")
+    raw, sites = inp.table("readings_raw"), inp.table("sites")
+    publish_daily_usage(raw.filter(F.col("landed_at") < F.lit(last_run).cast("timestamp")), sites, path)
+    return run_usage_refresh(raw, sites, path, last_run)
+
+
 def validate_raw_readings(spark: SparkSession, root: str) -> DataFrame:
     """Write clean rows, a quarantine and a quality report; return the clean rows."""
     check_columns(spark, root, "readings_raw")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.names import file_keys, sensor_short_name
 from wattlake.functions.parsing import is_valid_state
-from wattlake.operators import (clean, disaggregation, energy, events, joins, merge, outages, quality, reports,
-                                resample, series)
+from wattlake.operators import (clean, costs, disaggregation, energy, events, joins, merge, outages, quality, reports,
+                                resample, series, weather)
 from wattlake.plans.inputs import Inputs
 from wattlake.sources import history
 
@@ -230,6 +230,51 @@ def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.weekday_hour_profile(inp.meter_rollup(), inp.table("sites"))
 
 
+def peak_load_appliances(spark: SparkSession, root: str) -> DataFrame:
+    """Every appliance's load in the minute of its site's daily peak."""
+    inp = Inputs(spark, root)
+    pieces = energy.energy_intervals(inp.typed("circuits"), inp.table("sites"))
+    peaks = reports.site_peaks(reports.time_of_peak(inp.meter_rollup(), inp.table("sites")))
+    return reports.peak_load_appliances(pieces, peaks, inp.table("circuits")).select(
+        "site_id", "date", "appliance", "peak_time", "peak_watts", "watts", "share_pct")
+
+
+# Costs and weather -----------------------------------------------------------
+
+def _hourly_usage(inp: Inputs) -> DataFrame:
+    return costs.hourly_usage(inp.pieces(), inp.table("sites"))
+
+
+def tariff_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-home energy priced by time of use, per site and local day and month."""
+    inp = Inputs(spark, root)
+    return costs.tariff_cost(_hourly_usage(inp), inp.table("tariffs"))
+
+
+def battery_savings(spark: SparkSession, root: str) -> DataFrame:
+    """The least cost of each site's energy with batteries of 5, 10 and 20 kWh."""
+    inp = Inputs(spark, root)
+    return costs.battery_savings(_hourly_usage(inp), inp.table("tariffs"))
+
+
+def shift_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of each appliance's runs, and at best had they started up to 23 hours later."""
+    inp = Inputs(spark, root)
+    return costs.shift_savings(energy.run_rows(inp.typed("circuits")), inp.table("sites"), inp.table("circuits"), inp.table("tariffs"))
+
+
+def weather_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Daily energy and outdoor temperature of each site, with their correlation and slope."""
+    inp = Inputs(spark, root)
+    return weather.weather_usage(reports.daily_site_usage(inp.pieces()), weather.daily_temperature(inp.table("weather"), inp.table("sites")))
+
+
+def weather_adjusted_savings(spark: SparkSession, root: str, before=("2024-10-01", "2024-10-31"),
+                             after=("2024-11-01", "2024-11-30")) -> DataFrame:
+    """Energy saved in November against October's habits at November's temperatures."""
+    return weather.weather_adjusted_savings(weather_usage(spark, root), before, after)
+
+
 # Quality and outages -------------------------------------------------------
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -275,6 +320,13 @@ def outage_note_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return outages.outage_note_reconciliation(_site_gaps(inp), inp.table("outages"))
 
 
+def outage_usage_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Energy booked in each silent gap against typical use at the same hours."""
+    inp = Inputs(spark, root)
+    profile = reports.weekday_hour_profile(inp.meter_rollup(), inp.table("sites"))
+    return outages.outage_usage_estimate(_site_gaps(inp), inp.pieces(), profile, inp.table("sites"))
+
+
 def missing_sensor_days(spark: SparkSession, root: str, start: str = HISTORY_FIRST_DAY,
                         end: str = HISTORY_LAST_DAY) -> DataFrame:
     """Expected sensor-days of a day range that have no raw file."""

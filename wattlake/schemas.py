@@ -79,6 +79,18 @@ STREAM_FILTERS = T.StructType([
     T.StructField("entity_id", T.StringType()),
 ])
 
+WEATHER = T.StructType([
+    T.StructField("site_id", T.StringType()),
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("temp_c", T.DoubleType()),
+])
+
+TARIFFS = T.StructType([
+    T.StructField("site_id", T.StringType()),
+    T.StructField("hour", T.IntegerType()),
+    T.StructField("price_per_kwh", T.DoubleType()),
+])
+
 TABLES = {
     "readings_raw": READINGS_RAW,
     "bus_events": BUS_EVENTS,
@@ -88,6 +100,8 @@ TABLES = {
     "circuits": CIRCUITS,
     "outages": OUTAGES,
     "stream_filters": STREAM_FILTERS,
+    "weather": WEATHER,
+    "tariffs": TARIFFS,
 }
 
 # Columns of a typed reading, the common shape of batch and stream paths.
