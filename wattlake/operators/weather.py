@@ -32,8 +32,9 @@ def weather_usage(daily: DataFrame, temperatures: DataFrame) -> DataFrame:
     rows = daily.select("site_id", "date", "kwh").join(temperatures, ["site_id", "date"], "left")
     rows = rows.withColumn("_kwh", F.when(F.col("mean_temp_c").isNotNull(), F.col("kwh")))
     varied = _differ("mean_temp_c", site)
+    spread = F.stddev_pop("_kwh").over(site) * F.stddev_pop("mean_temp_c").over(site)
     return rows.select("site_id", "date", "kwh", "mean_temp_c", F.count("mean_temp_c").over(site).alias("days"),
-                       F.when(varied & _differ("_kwh", site), F.corr("_kwh", "mean_temp_c").over(site)).alias("correlation"),
+                       F.when(varied & _differ("_kwh", site), F.try_divide(F.covar_pop("_kwh", "mean_temp_c").over(site), spread)).alias("correlation"),
                        F.when(varied, F.regr_slope("_kwh", "mean_temp_c").over(site)).alias("slope"))
 
 

@@ -16,7 +16,7 @@ from wattlake.config import prepare_session, work_path
 from wattlake.operators import events
 from wattlake.schemas import BUS_EVENTS, WIRE_MESSAGES
 from wattlake.sources.tables import is_folder, load_table, table_path
-from wattlake.streaming import jobs
+from wattlake.streaming import jobs, live_energy
 from wattlake.streaming.sources import read_stream
 
 
@@ -129,6 +129,19 @@ def live_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_latest_state(spark, updates)
 
 
+def live_energy_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Keep every power sensor's energy per local day current from the event stream; return the view."""
+    prepare_session(spark)
+    jobs.use_rocksdb_state(spark)
+    base = work_path(spark, "live_energy")
+    updates, sites = os.path.join(base, "updates"), load_table(spark, root, "sites")
+    events_ = live_energy.power_events(_stream(spark, root, "bus_events", BUS_EVENTS), sites, load_table(spark, root, "circuits"))
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = live_energy.live_energy_usage(events_, sites, updates, os.path.join(base, "checkpoint"), available_now=True)
+    _run(q)
+    return live_energy.read_energy_usage(spark, updates, sites)
+
+
 def dedupe_redelivered_events(spark: SparkSession, root: str) -> DataFrame:
     """Remove redelivered bus events from the stream and return one row per event."""
     prepare_session(spark)

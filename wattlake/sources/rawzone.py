@@ -76,6 +76,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def subfolders(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the partition column ``column`` directly under a folder, from its listing alone."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    return [n.split("=", 1)[1] for n in names if n.startswith(f"{column}=")]
+
+
 def _writer_tasks(spark: SparkSession) -> int:
     # An explicit count keeps adaptive execution from folding a small landing
     # into one task: the cost of a landing is per file, not per byte.
@@ -163,11 +172,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 
 def present_days(spark: SparkSession, root: str, source: str) -> set[str]:
     """Day partitions present for one source, from a directory listing (metadata only)."""
-    fs, jpath = _hadoop_fs(spark, os.path.join(root, "files", f"source={source}"))
-    if not fs.exists(jpath):
-        return set()
-    return {st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(jpath)
-            if st.isDirectory() and st.getPath().getName().startswith("date=")}
+    return set(subfolders(spark, os.path.join(root, "files", f"source={source}"), "date"))
 
 
 def read_date_range(spark: SparkSession, root: str, source: str, start: str, end: str) -> DataFrame:

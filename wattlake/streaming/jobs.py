@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wattlake.functions.parsing import is_valid_state, parse_state
 from wattlake.operators import events
 from wattlake.operators.resample import exact_mean
+from wattlake.streaming.updates import read_current, write_updates
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,11 @@ def _trigger(writer, trigger_seconds: float | None, available_now: bool):
     return writer
 
 
+def start_on_trigger(writer, trigger_seconds: float | None, available_now: bool) -> StreamingQuery:
+    """Start a query on a timer, as fast as it can, or once over all that is there."""
+    return _trigger(writer, trigger_seconds, available_now).start()
+
+
 def use_rocksdb_state(spark) -> None:
     """Keep large keyed state (dedupe ids, per-sensor state) in RocksDB unless the cluster chose a store."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -196,19 +202,23 @@ def stream_minute_avg(messages: DataFrame, out: str, checkpoint: str, lateness:
 
 # Live latest state ---------------------------------------------------------------
 
+_LATEST_SCHEMA = ("site_id string, entity_id string, time_fired timestamp, state string, last_changed string, "
+                  "event_id bigint")
+
+
 def live_latest_state(changes: DataFrame, updates: str, checkpoint: str, available_now: bool = False,
                       trigger_seconds: float | None = None) -> StreamingQuery:
     """Keep each sensor's newest state (greatest time_fired, then event_id) in update mode.
 
-    Each trigger writes the sensors that changed to ``updates/batch_id=<n>``;
-    :func:`read_latest_state` folds the updates into the current view.
+    Each trigger writes the sensors that changed under ``updates``;
+    :func:`read_latest_state` gives the current view.
     """
     latest = (changes.groupBy("site_id", "entity_id")
               .agg(F.max(F.struct("time_fired", "event_id", "state", "last_changed")).alias("_m"))
               .select("site_id", "entity_id", "_m.time_fired", "_m.state", "_m.last_changed", "_m.event_id"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(updates, f"batch_id={batch_id}"))
+        write_updates(batch, batch_id, updates, _LATEST_SCHEMA, ["site_id", "entity_id"])
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -216,11 +226,8 @@ def live_latest_state(changes: DataFrame, updates: str, checkpoint: str, availab
 
 
 def read_latest_state(spark, updates: str) -> DataFrame:
-    rows = spark.read.schema("site_id string, entity_id string, time_fired timestamp, state string, "
-                             "last_changed string, event_id bigint, batch_id bigint").parquet(updates)
-    return (rows.groupBy("site_id", "entity_id")
-            .agg(F.max(F.struct("time_fired", "event_id", "state", "last_changed")).alias("_m"))
-            .select("site_id", "entity_id", "_m.time_fired", "_m.state", "_m.last_changed", "_m.event_id"))
+    """Each sensor's newest state as of the last trigger."""
+    return read_current(spark, updates, _LATEST_SCHEMA, ["site_id", "entity_id"])
 
 
 # Redelivery removal ----------------------------------------------------------------
