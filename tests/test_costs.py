@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import approx, typed, utc
+from tests.helpers import approx, typed, utc
 from wattlake.operators import costs, energy, intervals, outages, reports, weather
 
 SITE = "site_id string, site_name string, tz string, meter_entity_id string, meter_poll_seconds int"

@@ -7,6 +7,7 @@ import os
 from wattlake.operators import merge
 from wattlake.plans import jobs
 from wattlake.plans.inputs import Inputs
+from wattlake.schemas import CIRCUITS, READINGS_RAW, SITES
 
 READING = "site_id string, entity_id string, ts timestamp, state string, watts double"
 T = dt.datetime(2024, 1, 1, 10)
@@ -57,3 +58,19 @@ def test_a_week_of_reports_equals_the_full_run(spark, data_dir, scratch):
     assert tables(whole) == full
     assert all(before[f] == t for f, t in files(os.path.join(whole, "daily_site")).items()
                if not start <= dt.date.fromisoformat(f.split("date=")[1][:10]) <= end)
+
+
+def test_report_rerun_clears_a_day_that_lost_its_readings(spark, scratch):
+    root, out = os.path.join(scratch, "tables"), os.path.join(scratch, "reports")
+
+    def write(day3):
+        rows = [("s1", "sensor.m", s, f"2024-10-0{d}T{h}:00:00+00:00", f"2024-10-0{d}_sensor.m.csv", "meter", dt.datetime(2024, 11, 1))
+                for d, h, s in [(1, "01", "1000"), (1, "02", "0")] + day3]
+        for name, data, schema in (("readings_raw", rows, READINGS_RAW), ("sites", [("s1", "x", "UTC", "sensor.m", 5)], SITES), ("circuits", [], CIRCUITS)):
+            spark.createDataFrame(data, schema).write.mode("overwrite").parquet(os.path.join(root, f"{name}.parquet"))
+
+    write([(1, "03", "unavailable"), (3, "01", "1000"), (3, "02", "unavailable")])
+    first = jobs.run_daily_energy_reports(Inputs(spark, root), out).collect()
+    assert {str(r.date): r.kwh for r in first} == {"2024-10-01": 1.0, "2024-10-03": 1.0}
+    write([(1, "03", "unavailable")])
+    assert [str(r.date) for r in jobs.run_daily_energy_reports(Inputs(spark, root), out, "2024-10-02", "2024-10-04").collect()] == ["2024-10-01"]

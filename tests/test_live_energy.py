@@ -5,7 +5,8 @@ import os
 import random
 
 from wattlake.schemas import BUS_EVENTS, CIRCUITS, SITES
-from wattlake.streaming import live_energy, updates
+from wattlake.sources import updates
+from wattlake.streaming import live_energy
 from wattlake.streaming.sources import read_stream
 
 T0 = dt.datetime(2024, 10, 1, 20)

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from wattlake.operators import outages, quality
 from tests.helpers import typed
@@ -66,3 +67,17 @@ def test_missing_sensor_days(spark):
     got = [r.date for r in quality.missing_sensor_days(expected, present, "2024-01-01", "2024-01-03").collect()]
     assert got == [dt.date(2024, 1, 2)]
     assert quality.missing_sensor_days(expected, present, "2024-01-03", "2024-01-01").count() == 0
+
+
+def test_exact_quantiles_equal_a_sorted_list(spark):
+    rng = random.Random(6)
+    groups = {"a": [round(rng.uniform(1, 9000), 2) for _ in range(500)], "b": [5.0] * 7, "c": [-3.0, 1e300, 2.5, float("inf")],
+              "d": [round(rng.gauss(100, 0.2), 2) for _ in range(300)], "e": [4.0]}
+    rows = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v double")
+    got = {r.k: list(r._q) for r in quality.exact_quantiles(rows, ["k"], "v", (0.25, 0.75)).collect()}
+    for k, vs in groups.items():
+        vs = sorted(vs)
+        for q, value in zip((0.25, 0.75), got[k]):
+            at = q * (len(vs) - 1)
+            low, high = vs[int(at)], vs[-int(-at // 1)]
+            assert value == (low if low == high else (-(-at // 1) - at) * low + (at - at // 1) * high)

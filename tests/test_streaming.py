@@ -3,8 +3,8 @@
 import datetime as dt
 import json
 import os
-import time
 
+import pandas as pd
 import pytest
 
 from pyspark.sql import functions as F
@@ -48,13 +48,8 @@ def test_publisher_sends_each_fresh_event_once_across_restarts(spark, scratch):
     jobs.publish_state_changes(changes, outbox, chk, available_now=True).awaitTermination()
     sent = spark.read.parquet(outbox).collect()
     assert sorted(r.event_id for r in sent) == [1, 4, 5]
-    logger = jobs.stale_drop_logger(spark)
-    for _ in range(100):  # listener events arrive asynchronously
-        if logger.recent:
-            break
-        time.sleep(0.1)
-    seen = logger.recent
-    assert seen and all(checked >= stale for _, checked, stale in seen.values())
+    counts = {r.batch_id: (r.checked, r.stale) for r in jobs.read_stale_drops(spark, outbox + "_stale").collect()}
+    assert sum(c for c, _ in counts.values()) == 4 and sum(s for _, s in counts.values()) == 1
     assert json.loads(bytes(sent[0].value).decode())["entity_id"] == "sensor.a"
 
 
@@ -180,12 +175,19 @@ def test_failed_send_is_replayed_from_the_checkpoint(spark, scratch):
     assert sorted(r.event_id for r in spark.read.parquet(outbox).collect()) == [1, 2, 3]
 
 
-def test_stale_drops_are_reported_per_batch(spark, scratch):
-    src = os.path.join(scratch, "src")
-    _write_files(spark, src, BUS_EVENTS, [[_event(1, 0, 1), _event(2, 10, 40)], [_event(3, 20, 100)]])
+def test_every_batch_keeps_its_stale_count(spark, scratch):
+    src, n = os.path.join(scratch, "src"), 120
+    for i in range(n):  # more batches than a query remembers; every third event is stale
+        spark.createDataFrame([_event(i, i, 100 if i % 3 == 0 else 1)], BUS_EVENTS).coalesce(1).write.parquet(os.path.join(src, f"p{i:03d}"))
+    outbox = os.path.join(scratch, "outbox")
     changes = events.valid_allowed_changes(_events_stream(spark, src), None)
-    q = jobs.publish_state_changes(changes, os.path.join(scratch, "outbox"), os.path.join(scratch, "chk"),
-                                   available_now=True, stale_listener=False)
-    q.awaitTermination()
-    counts = jobs.log_stale_drops(q)
-    assert sum(c for _, c, _ in counts) == 3 and sum(s for _, _, s in counts) == 2
+    jobs.publish_state_changes(changes, outbox, os.path.join(scratch, "chk"), available_now=True).awaitTermination()
+    counts = jobs.read_stale_drops(spark, outbox + "_stale").orderBy("batch_id").collect()
+    assert len(counts) == n and all(r.checked == 1 for r in counts) and sum(r.stale for r in counts) == n // 3
+
+
+def test_silence_groups_get_two_times_per_quarter_hour():
+    times = pd.Series(pd.date_range("2024-01-01", periods=7200, freq="s"))
+    batches = [pd.DataFrame({"site_id": "s1", "time_fired": part, "sent_at": part}) for part in (times[:3000], times[3000:])]
+    got = pd.concat(jobs._outer_times(900)(iter(batches)))
+    assert len(got) == 2 * 8 and got["time_fired"].min() == times.min() and got["time_fired"].max() == times.max()

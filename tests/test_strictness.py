@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -10,8 +12,10 @@ import pytest
 from wattlake.config import prepare_session
 from wattlake.functions.names import file_keys
 from wattlake.functions.parsing import parse_event_time, parse_json, parse_state
-from wattlake.operators import outages
+from wattlake.operators import events, outages
 from wattlake.plans import jobs, queries, streams
+from wattlake.schemas import SITES, WIRE_MESSAGES
+from wattlake.sources import export, rawzone
 from wattlake.streaming import jobs as stream_jobs
 from tests.helpers import LANDED, RAW_SCHEMA, utc
 
@@ -100,3 +104,27 @@ def test_a_backlog_behind_other_sites_still_raises_alerts(spark, scratch):
         stream_jobs.stream_outage_alerts(source, f"{scratch}/alerts", f"{scratch}/raised", f"{scratch}/chk", available_now=True).awaitTermination()
     found = {(r["site_id"], r["resumed_at"]) for r in spark.read.parquet(f"{scratch}/alerts").collect()}
     assert ("b", minutes(30)) in found and ("a", minutes(300)) in found
+
+
+def test_number_text_is_taken_from_the_top_level_state(spark):
+    texts = ['{"attributes": {"state": 2781.8}, "entity_id": "a", "state": 2781.80}', '{"state": 5.10, "entity_id": "a", "x": [{"state": 5.1}]}',
+             '{"entity_id": "a", "note": "\\"state\\": 7.0 {", "state": 7.00, "deep": {"a": {"b": [1, {"state": 7.0}]}}}',
+             '{"entity_id": "a", "attributes": {"state": 3.0}}', '{"state": 1.0, "entity_id": "a", "state": 2.50}']
+    rows = spark.createDataFrame([(i, "s1", None, t.encode()) for i, t in enumerate(texts)], WIRE_MESSAGES)
+    got = {r.message_id: r.state for r in events.decode_events(rows).collect()}
+    assert got == {0: "2781.80", 1: "5.10", 2: "7.00", 3: None, 4: "2.50"}
+
+
+def test_exported_csv_keeps_quotes_backslashes_and_line_breaks(spark, scratch):
+    texts = ['say "x"', "back\\", 'a\\"b', "two\nlines", " 42.0 ", "a,b", ""]
+    day = dt.date(2024, 1, 1)
+    slices = spark.createDataFrame([("s1", "sensor.a", day, t, f"{i}") for i, t in enumerate(texts)],
+                                   "site_id string, entity_id string, date date, state string, last_changed string")
+    sites = spark.createDataFrame([("s1", "x", "UTC", None, 5)], SITES)
+    export.export_daily_csv(slices, sites, scratch)
+    folder = os.path.join(scratch, "site_id=s1", "file_name=2024-01-01_a.csv")
+    name = next(f for f in os.listdir(folder) if f.endswith(".csv"))
+    with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+        assert [r["state"] for r in csv.DictReader(f)] == texts
+    back = rawzone.read_state_csv(spark, os.path.join(folder, name)).collect()
+    assert sorted((r.last_changed, r.state or "") for r in back) == [(str(i), t) for i, t in enumerate(texts)]

@@ -53,8 +53,26 @@ def encode_events(changes: DataFrame) -> DataFrame:
     return changes.select("event_id", "site_id", F.encode(payload, "UTF-8").alias("value"))
 
 
-# Literal text of the top-level state when it is a bare JSON number.
-_NUMBER_STATE = r'"state"\s*:\s*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*[,}]'
+_STATE_KEY = r'"state"\s*:'
+_NUMBER_STATE = _STATE_KEY + r'\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
+# Any string but the key "state"; what is left of a message is brackets, numbers and that key.
+_OTHER_STRING = r'("state"(?=\s*:))|"(?:[^"\\]|\\.)*+"'
+
+
+def _top_level(text: Column) -> Column:
+    """A JSON object's text without its strings and without the objects and arrays inside it."""
+    bare = F.regexp_replace(text, _OTHER_STRING, "$1")
+    inner = F.regexp_replace(bare, r"^\s*\{|\}\s*\z", "")
+    opened = F.length(inner) - F.length(F.translate(inner, "{[", ""))
+    flat = F.aggregate(F.sequence(F.lit(0), opened), inner, lambda t, _: F.regexp_replace(t, r"[{\[][^{}\[\]]*+[}\]]", ""))
+    return F.concat(flat, F.lit("}"))
+
+
+def _state_number(text: Column) -> Column:
+    """Literal text of a bare number under the top-level key ``state`` (the last one counts), else NULL."""
+    several = F.regexp_count(text, F.lit(_STATE_KEY)) > 1
+    found = F.regexp_extract_all(F.when(several, _top_level(text)).otherwise(text), F.lit(_NUMBER_STATE), 1)
+    return F.try_element_at(found, F.lit(-1))
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -73,8 +91,8 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ok = is_obj & F.coalesce(ent_type == "STRING", F.lit(False))
     st_v = F.try_variant_get(v, "$.state", "variant")
     st_type = F.schema_of_variant(st_v)
-    literal = F.regexp_extract(text, _NUMBER_STATE, 1)
-    number_text = F.when((literal != "") & (literal.try_cast("double") == F.try_variant_get(v, "$.state", "double")),
+    literal = _state_number(text)
+    number_text = F.when(literal.try_cast("double") == F.try_variant_get(v, "$.state", "double"),
                          literal).otherwise(F.try_variant_get(v, "$.state", "string"))
     state = (F.when(st_type == "STRING", F.try_variant_get(v, "$.state", "string"))
              .when(st_type.startswith("DECIMAL") | st_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT",

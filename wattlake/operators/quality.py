@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.names import file_day
@@ -111,15 +114,50 @@ def missing_buckets(rollup: DataFrame, seconds: int = 60) -> DataFrame:
             .withColumn("date", F.to_date("window_start")))
 
 
+def _band(value: str):
+    """Number of the band, about 1.6 % wide, that a value falls into; larger values never get a smaller one."""
+    v = F.col(value)
+    return F.floor(F.greatest(F.least(F.signum(v) * F.log1p(F.abs(v)) * 64, F.lit(1e6)), F.lit(-1e6)))
+
+
+def exact_quantiles(values: DataFrame, keys: list[str], column: str, shares: tuple[float, ...]) -> DataFrame:
+    """Exact quantiles of each key as array ``_q``, interpolated linearly between ranks.
+
+    Counts per band of values show which bands hold the wanted ranks; only the values of those
+    bands are put in order, each band on its own.  So no task holds all distinct values of a key.
+    """
+    counts = values.groupBy(*keys, F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n")).withColumn("_band", _band("_v"))
+    series = Window.partitionBy(*keys)
+    earlier = series.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = (counts.groupBy(*keys, "_band").agg(F.sum("_n").alias("_in"))
+             .withColumns({"_first": F.coalesce(F.sum("_in").over(earlier), F.lit(0)), "_total": F.sum("_in").over(series)}))
+    places = [(F.col("_total") - 1) * share for share in shares]
+    ranks = [rank for place in places for rank in (F.floor(place), F.ceil(place))]
+
+    def holds(rank, n: str):
+        return (rank >= F.col("_first")) & (rank < F.col("_first") + F.col(n))
+
+    wanted = bands.filter(reduce(or_, [holds(r, "_in") for r in ranks])).drop("_in")
+    smaller = Window.partitionBy(*keys, "_band").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = (counts.join(wanted, [*keys, "_band"])
+               .withColumn("_first", F.col("_first") + F.coalesce(F.sum("_n").over(smaller), F.lit(0))))
+    found = ordered.groupBy(*keys, "_total").agg(*[F.max(F.when(holds(r, "_n"), F.col("_v"))).alias(f"_r{i}") for i, r in enumerate(ranks)])
+
+    def between(i: int):
+        place, low, high = places[i], F.col(f"_r{2 * i}"), F.col(f"_r{2 * i + 1}")
+        return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    return found.select(*keys, F.array(*map(between, range(len(shares)))).alias("_q"))
+
+
 def tukey_fences(values: DataFrame, keys: list[str], approx: bool, k: float = 1.5,
                  accuracy: int = 10_000) -> DataFrame:
     """Per-series Q1, Q3 of non-zero watts and the fences ``Q1 - k*IQR``, ``Q3 + k*IQR``."""
     nz = values.filter(F.col("watts") != 0)
     if approx:
-        q = F.percentile_approx("watts", [0.25, 0.75], accuracy)
+        quart = nz.groupBy(*keys).agg(F.percentile_approx("watts", [0.25, 0.75], accuracy).alias("_q"))
     else:
-        q = F.percentile("watts", F.array(F.lit(0.25), F.lit(0.75)))
-    quart = nz.groupBy(*keys).agg(q.alias("_q"))
+        quart = exact_quantiles(nz, keys, "watts", (0.25, 0.75))
     iqr = F.col("_q")[1] - F.col("_q")[0]
     return quart.select(*keys, (F.col("_q")[0] - k * iqr).alias("lower_fence"),
                         (F.col("_q")[1] + k * iqr).alias("upper_fence"))

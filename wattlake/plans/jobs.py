@@ -45,8 +45,9 @@ def run_circuit_minute_batch(spark: SparkSession, zone: str, out: str, start: st
     rollup = (resample.sensor_window_avg(_typed_from_zone(rows))
               .withColumn("date", F.to_date("window_start")))
     rawzone.write_serving_parquet(rollup, out, partition_by="date")
-    expected = sensors if sensors is not None else rows.select("site_id", "entity_id").distinct()
-    present = rows.select("site_id", "entity_id", "date").distinct()
+    present = (clean.within_days(rawzone.read_landings(spark, zone).filter("source = 'circuits'"), start, end)
+               .select("site_id", F.col("sensor").alias("entity_id"), "date"))
+    expected = sensors if sensors is not None else present.select("site_id", "entity_id").distinct()
     missing = quality.missing_sensor_days(expected, present, start, end)
     n = missing.count()
     if n:

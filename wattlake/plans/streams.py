@@ -65,9 +65,8 @@ def publish_state_changes(spark: SparkSession, root: str) -> DataFrame:
     outbox = os.path.join(base, "outbox")
     with jobs.state_partitions(spark, _parallelism(spark)):
         q = jobs.publish_state_changes(_changes_stream(spark, root), outbox, os.path.join(base, "checkpoint"),
-                                       available_now=True, stale_listener=False)
+                                       available_now=True)
     _run(q)
-    jobs.log_stale_drops(q)
     return spark.read.schema("event_id bigint, site_id string, value binary, batch_id bigint") \
         .parquet(outbox).select("event_id", "site_id", "value")
 
@@ -80,10 +79,9 @@ def publish_stream_trigger(spark: SparkSession, root: str) -> DataFrame:
     outbox = os.path.join(base, "outbox")
     with jobs.state_partitions(spark, _parallelism(spark)):
         q = jobs.publish_state_changes(_changes_stream(spark, root), outbox, os.path.join(base, "checkpoint"),
-                                       trigger_seconds=5, stale_listener=False)
+                                       trigger_seconds=5)
     q.processAllAvailable()
     q.stop()
-    jobs.log_stale_drops(q)
     return spark.read.schema("event_id bigint, site_id string, value binary, batch_id bigint").parquet(outbox)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.names import file_name_for
+from wattlake.sources.rawzone import CSV_WRITE
 
 
 def with_export_names(slices: DataFrame, sites: DataFrame) -> DataFrame:
@@ -29,10 +30,7 @@ def write_daily_csv(named: DataFrame, root: str) -> None:
      .sortWithinPartitions("site_id", "file_name")
      .select("entity_id", "state", "last_changed", "site_id", "file_name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("site_id", "file_name")
-     .option("header", "true").option("quoteAll", "true").option("encoding", "UTF-8")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(root))
+     .partitionBy("site_id", "file_name").options(**{**CSV_WRITE, "nullValue": ""}).csv(root))
 
 
 def export_daily_csv(slices: DataFrame, sites: DataFrame, root: str | None) -> DataFrame:

@@ -3,11 +3,11 @@
 Layout on disk (all under one root)::
 
     files/source=<s>/date=<d>/sensor=<entity>/site_id=<site>/part-*.csv
-    landings/source=<s>/part-*.parquet
+    landings/batches/batch_id=<n>/part-*.parquet
 
 ``files`` holds the three text columns of each exported file (header,
-every field quoted, UTF-8).  ``landings`` is a small log with one row per
-sensor-day: the original file name, when it landed and how many rows it had.  A re-landed
+every field quoted, UTF-8).  ``landings`` is a small log: each landing adds one row per
+sensor-day it wrote, with the original file name, when it landed and how many rows it had.  A re-landed
 sensor-day replaces only its own partition (dynamic partition overwrite),
 so other sites, sensors and days are untouched.  Empty text is written as a
 quoted empty field and a missing value as ``\\N`` so both survive a round
@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from wattlake.config import shared_dir
 from wattlake.functions.names import file_day
 from wattlake.schemas import STATE_CSV
+from wattlake.sources.tables import exists, subfolders
+from wattlake.sources.updates import read_current, write_updates
 
 log = logging.getLogger(__name__)
 
 PARTITION_COLUMNS = ("source", "date", "sensor", "site_id")
 NULL_MARK = "\u0001NULL\u0001"  # control characters: no state text equals it
-_CSV_WRITE = {"header": "true", "quoteAll": "true", "encoding": "UTF-8", "nullValue": NULL_MARK, "escape": '"',
+CSV_WRITE = {"header": "true", "quoteAll": "true", "encoding": "UTF-8", "nullValue": NULL_MARK, "escape": '"',
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _CSV_READ = {"header": "true", "encoding": "UTF-8", "nullValue": NULL_MARK, "escape": '"', "multiLine": "true",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -64,27 +66,6 @@ def read_state_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .option("enforceSchema", "false").csv(path))
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, in any store that Spark reaches."""
-    fs, jpath = _hadoop_fs(spark, path)
-    return fs.exists(jpath)
-
-
-def subfolders(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the partition column ``column`` directly under a folder, from its listing alone."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
-    return [n.split("=", 1)[1] for n in names if n.startswith(f"{column}=")]
-
-
 def _writer_tasks(spark: SparkSession) -> int:
     # An explicit count keeps adaptive execution from folding a small landing
     # into one task: the cost of a landing is per file, not per byte.
@@ -98,9 +79,9 @@ def land_raw(raw: DataFrame, root: str) -> DataFrame:
     log first: one row per file version (a map-side combined aggregate),
     reduced to the latest landing of each file and to files whose landing
     is not older than what the zone holds.  That log is checkpointed (it is
-    also what the zone's landing log is rebuilt from); the readings are then
+    also what is added to the zone's landing log); the readings are then
     semi-joined to it and written once, one task per sensor-day partition
-    group.  Errors propagate.  Returns the landed rows (with ``date`` and
+    group.  Errors propagate.  One landing runs at a time.  Returns the landed rows (with ``date`` and
     ``sensor``), lazily.
     """
     spark = raw.sparkSession
@@ -112,8 +93,8 @@ def land_raw(raw: DataFrame, root: str) -> DataFrame:
     latest = versions.groupBy("site_id", "file_name").agg(F.max("landed_at").alias("landed_at"))
     entries = (with_file_keys(versions.join(latest, ["site_id", "file_name", "landed_at"], "left_semi"))
                .select(*keys, "file_name", "landed_at", "rows"))
-    had_log = exists(spark, landings_root)
-    if had_log:
+    landed_before = [int(n) for n in subfolders(spark, os.path.join(landings_root, "batches"), "batch_id")]
+    if landed_before:
         # Never replace a sensor-day with an older landing than the one it holds.
         kept = read_landings(spark, root).select(*keys, F.col("landed_at").alias("_kept"))
         older = entries.join(kept, keys).filter(F.col("_kept") > F.col("landed_at")).select(*keys)
@@ -126,39 +107,32 @@ def land_raw(raw: DataFrame, root: str) -> DataFrame:
     (incoming.repartition(_writer_tasks(spark), *keys)
      .select("entity_id", "state", "last_changed", *keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).options(**_CSV_WRITE).csv(files_root))
-    log_rows = entries
-    if had_log:
-        previous = read_landings(spark, root).join(entries.select(*keys), keys, "left_anti")
-        touched = entries.select("source").distinct()
-        # Materialise before overwriting the folder it is read from.
-        log_rows = previous.join(touched, "source", "left_semi").unionByName(entries).checkpoint()
-    (log_rows.repartition("source")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source").parquet(landings_root))
+     .partitionBy(*keys).options(**CSV_WRITE).csv(files_root))
+    write_updates(entries, max(landed_before, default=-1) + 1, landings_root, _LANDING_SCHEMA, keys)
     return incoming.select(*raw.columns, "date", "sensor")
 
 
 _PARTITION_SCHEMA = "source string, date date, sensor string, site_id string"
 
 
+_LANDING_SCHEMA = _PARTITION_SCHEMA + ", file_name string, landed_at timestamp, rows bigint"
+
+
 def read_landings(spark: SparkSession, root: str) -> DataFrame:
-    """The landing log: one row per landed sensor-day file."""
-    return (spark.read.schema("date date, sensor string, site_id string, file_name string, "
-                              "landed_at timestamp, rows bigint, source string")
-            .parquet(os.path.join(root, "landings"))
-            .select(*PARTITION_COLUMNS, "file_name", "landed_at", "rows"))
+    """The landing log: one row per sensor-day file that the zone holds."""
+    return read_current(spark, os.path.join(root, "landings"), _LANDING_SCHEMA, PARTITION_COLUMNS)
 
 
-def read_zone_files(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
-    """All landed file rows with their partition columns (three text columns plus keys)."""
+def read_zone_files(spark: SparkSession, root: str, source: str | None = None, days: list[str] | None = None) -> DataFrame:
+    """Landed file rows with their partition columns; only the folders of ``source`` and its ``days`` are listed."""
     path = os.path.join(root, "files")
     reader = (spark.read.schema(
         "entity_id string, state string, last_changed string, " + _PARTITION_SCHEMA)
         .options(**_CSV_READ).option("enforceSchema", "false").option("basePath", path))
-    if source is not None:
-        return reader.csv(os.path.join(path, f"source={source}"))
-    return reader.csv(path)
+    if source is None:
+        return reader.csv(path)
+    folder = os.path.join(path, f"source={source}")
+    return reader.csv([os.path.join(folder, f"date={d}") for d in days] if days else folder)
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -178,8 +152,7 @@ def present_days(spark: SparkSession, root: str, source: str) -> set[str]:
 def read_date_range(spark: SparkSession, root: str, source: str, start: str, end: str) -> DataFrame:
     """Landed rows of one source for file days ``start``..``end`` inclusive.
 
-    One scan of the source folder; the day predicate prunes partitions, so
-    only the range's files are opened.  Absent days are logged, not fatal.
+    Only the folders of these days are listed and opened.  Absent days are logged, not fatal.
     """
     import datetime as dt
     first, last = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
@@ -189,11 +162,11 @@ def read_date_range(spark: SparkSession, root: str, source: str, start: str, end
     if missing:
         log.warning("no %s files for %d day(s) of %s..%s: %s", source, len(missing), start, end,
                     ", ".join(missing))
-    df = read_zone_files(spark, root, source) if have else None
-    if df is None:
+    present = [d for d in wanted if d in have]
+    if not present:
         return spark.createDataFrame([], "entity_id string, state string, last_changed string, "
                                      + _PARTITION_SCHEMA)
-    return df.filter(F.col("date").between(F.lit(first), F.lit(last)))
+    return read_zone_files(spark, root, source, present).filter(F.col("date").between(F.lit(first), F.lit(last)))
 
 
 def read_sensor_set(spark: SparkSession, root: str, source: str, sensors: DataFrame,

@@ -19,13 +19,13 @@ from contextlib import contextmanager
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattlake.functions.parsing import is_valid_state, parse_state
 from wattlake.operators import events
 from wattlake.operators.resample import exact_mean
-from wattlake.streaming.updates import read_current, write_updates
+from wattlake.sources.updates import read_current, write_updates
 
 log = logging.getLogger(__name__)
 
@@ -72,54 +72,12 @@ def use_rocksdb_state(spark) -> None:
 
 # Publisher ---------------------------------------------------------------------
 
-class StaleDropLogger(StreamingQueryListener):
-    """Logs the stale drops that the publisher observes in each micro-batch.
-
-    The latest figures per query are kept in ``recent`` (query id -> (batch, checked, stale)).
-    """
-
-    def __init__(self, name: str = "publisher"):
-        self.name = name
-        self.recent: dict[str, tuple[int, int, int]] = {}
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        metrics = event.progress.observedMetrics.get(self.name)
-        if metrics is not None:
-            batch, checked, stale = event.progress.batchId, metrics["checked"], metrics["stale"]
-            self.recent[str(event.progress.id)] = (batch, checked, stale)
-            log.info("publisher batch %s: checked %s, stale dropped %s", batch, checked, stale)
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
-
-
-_STALE_LOGGERS: dict[int, StaleDropLogger] = {}
+_STALE_SCHEMA = "checked bigint, stale bigint, batch_id bigint"
 
 
-def stale_drop_logger(spark) -> StaleDropLogger:
-    """The session's stale-drop listener, registered once per session."""
-    key = id(spark)
-    if key not in _STALE_LOGGERS:
-        _STALE_LOGGERS[key] = StaleDropLogger()
-        spark.streams.addListener(_STALE_LOGGERS[key])
-    return _STALE_LOGGERS[key]
-
-
-def log_stale_drops(query: StreamingQuery, name: str = "publisher") -> list[tuple[int, int, int]]:
-    """Log and return (batch, checked, stale) for each recent batch of a publisher query."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(name)
-        if metrics is not None:
-            out.append((progress.batchId, metrics["checked"], metrics["stale"]))
-            log.info("publisher batch %s: checked %s, stale dropped %s", *out[-1])
-    return out
+def read_stale_drops(spark, stale_counts: str) -> DataFrame:
+    """Per batch of a publisher: the events checked and the stale ones among them."""
+    return spark.read.schema(_STALE_SCHEMA).parquet(stale_counts).select("batch_id", "checked", "stale")
 
 
 def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trigger_seconds: float = 5,
@@ -127,32 +85,37 @@ def publish_state_changes(changes: DataFrame, outbox: str, checkpoint: str, trig
                           max_delay: int = events.MAX_DELAY_SECONDS,
                           send_interval: int = events.SEND_INTERVAL_SECONDS,
                           sender: Callable[[DataFrame, int], None] | None = None,
-                          stale_listener: bool = True) -> StreamingQuery:
+                          stale_counts: str | None = None) -> StreamingQuery:
     """Send fresh, valid, allowed state changes as encoded messages on a timer.
 
-    Stale events are counted per batch (``observe``) and dropped; redelivered
-    events are removed by id; ids are kept for good, so an event that arrives
-    late for the first time is sent.  Each batch's messages go to
+    Redelivered events are removed by id; ids are kept for good, so an event that arrives
+    late for the first time is checked then.  Stale events are dropped; each batch logs how many and
+    stores the count under ``stale_counts`` (by default ``<outbox>_stale``), where
+    :func:`read_stale_drops` finds it.  Each batch's messages go to
     ``outbox/batch_id=<n>``; stopping after ``processAllAvailable`` (or an
     ``availableNow`` run) drains what is pending.  ``sender(batch, batch_id)``
     replaces that write (a broker client, say); when it raises, the query
     stops and the batch is sent again from the checkpoint on restart, so it
-    must be idempotent per batch id.  With ``stale_listener`` a session
-    listener logs the counts as batches complete; a run that ends (such as
-    ``availableNow``) can log them afterwards with :func:`log_stale_drops`.
+    must be idempotent per batch id.
     """
-    if stale_listener:
-        stale_drop_logger(changes.sparkSession)
-    flagged = changes.withColumn("_stale", events.is_stale(max_delay, send_interval))
-    observed = flagged.observe("publisher", F.count(F.lit(1)).alias("checked"),
-                               F.count_if(F.col("_stale")).alias("stale"))
-    fresh = observed.filter(~F.col("_stale")).dropDuplicates(["event_id"])
-    messages = events.encode_events(fresh)
-
-    def send(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(outbox, f"batch_id={batch_id}"))
-
-    writer = messages.writeStream.foreachBatch(sender or send).option("checkpointLocation", checkpoint)
+    counts_path = stale_counts or outbox.rstrip("/") + "_stale"
+    once = changes.dropDuplicates(["event_id"]).withColumn("_stale", events.is_stale(max_delay, send_interval))
+
+    def send(messages: DataFrame, batch_id: int) -> None:
+        messages.write.mode("overwrite").parquet(os.path.join(outbox, f"batch_id={batch_id}"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            checked, stale = batch.agg(F.count(F.lit(1)), F.count_if("_stale")).first()
+            log.info("publisher batch %s: checked %s, stale dropped %s", batch_id, checked, stale)
+            counts = batch.sparkSession.createDataFrame([(checked, stale)], "checked bigint, stale bigint")
+            counts.coalesce(1).write.mode("overwrite").parquet(os.path.join(counts_path, f"batch_id={batch_id}"))
+            (sender or send)(events.encode_events(batch.filter(~F.col("_stale"))), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = once.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger_seconds, available_now).start()
 
 
@@ -281,6 +244,22 @@ def _silence_tracker(silence_seconds: int):
     return track
 
 
+def _outer_times(silence_seconds: int):
+    """Keep the first and last time per site and stretch of ``silence_seconds``; no silence fits inside one."""
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            stretch = batch["time_fired"].astype("datetime64[us]").astype("int64") // (silence_seconds * 1_000_000)
+            rows = batch.assign(stretch=stretch, first=batch["time_fired"]).rename(columns={"time_fired": "last"})
+            rows = rows if held is None else pd.concat([held, rows])
+            held = rows.groupby(["site_id", "stretch"], as_index=False, dropna=False).agg({"first": "min", "last": "max", "sent_at": "max"})
+        if held is not None:
+            for edge in ("first", "last"):
+                yield held[["site_id", edge, "sent_at"]].rename(columns={edge: "time_fired"})
+
+    return thin
+
+
 def stream_outage_alerts(changes: DataFrame, alerts: str, raised: str, checkpoint: str,
                          silence_seconds: int = 900, lateness: str = "1 hour", available_now: bool = False,
                          trigger_seconds: float | None = None) -> StreamingQuery:
@@ -291,8 +270,13 @@ def stream_outage_alerts(changes: DataFrame, alerts: str, raised: str, checkpoin
     ``last_seen + silence`` raises an open alert (to ``raised``); the next
     event closes it, and the closed silence (with ``resumed_at``) goes to
     ``alerts``.  Silences still open when the stream ends stay in state.
+
+    Before the shuffle every task cuts its events down to the first and last time per site
+    and quarter hour (or ``silence_seconds``), so a large site's group stays small.
     """
-    times = changes.select("site_id", "time_fired", "sent_at").withWatermark("sent_at", lateness)
+    thinned = changes.select("site_id", "time_fired", "sent_at").mapInPandas(
+        _outer_times(silence_seconds), "site_id string, time_fired timestamp, sent_at timestamp")
+    times = thinned.withWatermark("sent_at", lateness)
     out = times.groupBy("site_id").applyInPandasWithState(
         _silence_tracker(silence_seconds), ALERT_SCHEMA, _SILENCE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)

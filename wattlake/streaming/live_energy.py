@@ -22,7 +22,7 @@ from wattlake.operators.intervals import cut_days
 from wattlake.operators.joins import with_zone
 from wattlake.operators.quality import expected_sensors
 from wattlake.streaming.jobs import start_on_trigger
-from wattlake.streaming.updates import read_current, write_updates
+from wattlake.sources.updates import read_current, write_updates
 
 SERIES = ["site_id", "entity_id"]
 _HOUR_SCHEMA = ("site_id string, entity_id string, hour timestamp, first_ts timestamp, last_ts timestamp, last_watts double, "
