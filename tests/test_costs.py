@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import approx, typed, utc
-from wattlake.operators import costs, energy, intervals, outages, reports, weather
+from wattlake.operators import costs, disaggregation, energy, intervals, outages, quality, reports, weather
 
 SITE = "site_id string, site_name string, tz string, meter_entity_id string, meter_poll_seconds int"
 PIECE = "site_id string, entity_id string, source string, start_ts timestamp, end_ts timestamp, date date, watts double, seconds double, kwh double"
@@ -176,3 +176,20 @@ def test_overlap_join_finds_each_overlap_once(spark):
         got[r.x, r.y] = got.get((r.x, r.y), 0) + (r.end_ts - r.start_ts).total_seconds()
     want = {(p[0], q[0]): (min(p[3], q[3]) - max(p[2], q[2])).total_seconds() for p, q in itertools.product(a, b)}
     assert got == {k: v for k, v in want.items() if v > 0}
+
+
+def test_export_requests_are_unbroken_runs_of_days(spark):
+    def days(*numbers):
+        return spark.createDataFrame([("s1", "a", dt.date(2024, 11, n)) for n in numbers], "site_id string, entity_id string, date date")
+    got = sorted(tuple(r)[2:] for r in quality.export_requests(days(20, 21, 22, 5), days(23, 22), "2024-12-02").collect())
+    at = lambda n: dt.date(2024, 11, n)
+    assert got == [("fetch", at(22), at(23), 1, 1), ("gone", at(5), at(5), 1, 0), ("gone", at(20), at(21), 2, 0)]
+
+
+def test_appliance_minutes_need_every_leg_for_the_whole_minute(spark):
+    a = readings(spark, [("1000", "2024-10-02T10:00:00"), ("0", "2024-10-02T10:02:00")], entity="sensor.a")
+    b = readings(spark, [("2000", "2024-10-02T10:00:00"), ("0", "2024-10-02T10:00:30"), ("unavailable", "2024-10-02T10:01:30"), ("0", "2024-10-02T10:01:40"),
+                         ("0", "2024-10-02T10:02:00")], entity="sensor.b")
+    known = circuits(spark, [("sensor.a", "dryer"), ("sensor.b", "dryer"), ("sensor.silent", "dryer")])
+    got = disaggregation.appliance_minutes(energy.energy_intervals(a.union(b), site(spark)), known).collect()
+    assert [(r.appliance, r.window_start, r.watts) for r in got] == [("dryer", utc("2024-10-02T10:00"), 2000.0)]

@@ -6,7 +6,7 @@ import random
 
 from wattlake.schemas import BUS_EVENTS, CIRCUITS, SITES
 from wattlake.sources import updates
-from wattlake.streaming import live_energy
+from wattlake.streaming import left_on, live_energy
 from wattlake.streaming.sources import read_stream
 
 T0 = dt.datetime(2024, 10, 1, 20)
@@ -83,3 +83,26 @@ def test_gathered_batches_hold_the_newest_row_of_each_key(spark, scratch):
         updates.write_updates(spark.createDataFrame(list(rows.items()), schema), batch, scratch, schema, ["k"], gather_every=3)
         assert {r.k: r.v for r in updates.read_current(spark, scratch, schema, ["k"]).collect()} == held
     assert sorted(os.listdir(os.path.join(scratch, "gathered"))) == ["upto=3", "upto=6"]
+
+
+def test_left_on_alerts_come_while_the_appliance_runs_and_survive_a_restart(spark, scratch):
+    src, alerts, chk = (os.path.join(scratch, n) for n in ("src", "alerts", "chk"))
+    limits = spark.createDataFrame([("s1", "sensor.a", 600.0)], "site_id string, entity_id string, limit_seconds double")
+
+    def run():
+        stream = read_stream(spark, src, BUS_EVENTS, glob="*.parquet", max_files_per_trigger=1, recursiveFileLookup="true")
+        left_on.appliance_left_on_alerts(left_on.watched_events(stream, None, limits), alerts, chk, available_now=True).awaitTermination()
+        return sorted((r.run_start - T0).total_seconds() / 60 for r in spark.read.parquet(alerts).collect())
+
+    write(spark, src, "1", [event(1, 0, "5"), event(2, 9, "0"), event(3, 20, "5"), event(4, 31, "6"), event(5, 32, "0"), event(6, 50, "7")])
+    assert run() == [20]
+    write(spark, src, "2", [event(7, 70, "on", "light.z")])  # another sensor's event moves the clock
+    assert run() == [20, 50]
+    write(spark, src, "3", [event(8, 80, "9"), event(9, 90, "0")])
+    assert run() == [20, 50]
+
+
+def test_limit_is_the_least_length_that_95_percent_keep(spark):
+    runs = spark.createDataFrame([("s1", "a", T0, T0 + dt.timedelta(seconds=n)) for n in [*range(1, 20), 500]] + [("s1", "a", T0, None)],
+                                 "site_id string, entity_id string, run_start timestamp, run_end timestamp")
+    assert [r.limit_seconds for r in left_on.run_limits(runs).collect()] == [19.0]

@@ -184,6 +184,23 @@ def missing_sensor_days(expected: DataFrame, present: DataFrame, start: str, end
     return grid.join(present, SERIES + ["date"], "left_anti")
 
 
+def export_requests(missing: DataFrame, incomplete: DataFrame, now: str, kept_days: int = 10) -> DataFrame:
+    """Which sensor-days to ask the hubs for, as unbroken runs of days per sensor.
+
+    Both inputs have one row per sensor and day.  Hubs keep ``kept_days`` of history: days that
+    they still hold whole get the status 'fetch', earlier ones 'gone'.
+    """
+    held_from = F.date_add((F.lit(now).cast("timestamp") - F.expr(f"interval {kept_days} days") - F.expr("interval 1 microsecond")).cast("date"), 1)
+    days = (missing.select(*SERIES, "date", F.lit(True).alias("_missing"))
+            .unionByName(incomplete.select(*SERIES, "date", F.lit(False).alias("_missing")))
+            .groupBy(*SERIES, "date").agg(F.max("_missing").alias("_missing"))
+            .withColumn("status", F.when(F.col("date") >= held_from, F.lit("fetch")).otherwise(F.lit("gone"))))
+    place = F.row_number().over(Window.partitionBy(*SERIES, "status").orderBy("date"))  # one row per day at most
+    return (days.withColumn("_run", F.date_sub("date", place)).groupBy(*SERIES, "status", "_run")
+            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count_if("_missing").alias("missing_days"),
+                 F.count_if(~F.col("_missing")).alias("incomplete_days")).drop("_run"))
+
+
 def expected_sensors(circuits: DataFrame, sites: DataFrame) -> DataFrame:
     meters = sites.filter(F.col("meter_entity_id").isNotNull()) \
         .select("site_id", F.col("meter_entity_id").alias("entity_id"))

@@ -12,14 +12,23 @@ from wattlake.sources.tables import load_table
 
 
 class Inputs:
-    """Lazily built frames over one folder of tables (nothing runs until an action)."""
+    """Lazily built frames over one folder of tables (nothing runs until an action).
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``as_of`` files that landed and messages that arrived from that instant on are left out.
+    """
+
+    _ARRIVAL = {"readings_raw": "landed_at", "wire_messages": "enqueued_at"}
+
+    def __init__(self, spark: SparkSession, root: str, as_of: str | None = None):
         self.spark = prepare_session(spark)
         self.root = root
+        self.as_of = as_of
 
     def table(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.root, name)
+        df = load_table(self.spark, self.root, name)
+        if self.as_of and name in self._ARRIVAL:
+            df = df.filter(F.col(self._ARRIVAL[name]) < F.lit(self.as_of).cast("timestamp"))
+        return df
 
     def current(self, source: str | None = None) -> DataFrame:
         """Rows of the latest landing of every raw file (of one source when given).

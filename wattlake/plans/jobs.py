@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.config import prepare_session, shared_dir, work_path
-from wattlake.operators import clean, energy, events, merge, quality, refresh, reports, resample
+from wattlake.operators import clean, disaggregation, energy, events, merge, quality, refresh, reports, resample
 from wattlake.plans.inputs import Inputs
 from wattlake.sources import export, history, rawzone
 from wattlake.sources.tables import check_columns
@@ -270,6 +270,15 @@ def daily_energy_reports(spark: SparkSession, root: str) -> DataFrame:
     return report.select("site_id", "date", "kwh", "meter_kwh", "circuit_kwh", "peak_watts", "peak_time")
 
 
+def disaggregation_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write the training table of meter minutes and appliance loads by day; return what it holds."""
+    inp, out = Inputs(spark, root), work_path(spark, "disaggregation")
+    pieces = energy.energy_intervals(inp.typed("circuits"), inp.table("sites"))
+    rows = disaggregation.disaggregation_dataset(inp.meter_rollup(), disaggregation.appliance_minutes(pieces, inp.table("circuits")))
+    rawzone.write_serving_parquet(rows.withColumn("date", F.to_date("window_start")), out)
+    return spark.read.schema(rows.schema).parquet(out).select(rows.columns)
+
+
 def refresh_daily_usage(spark: SparkSession, root: str, last_run: str = "2024-12-02") -> DataFrame:
     """Publish daily usage as of ``last_run``, then restate what later landings change; return the restated days."""
     inp, path = Inputs(spark, root), work_path(spark, "daily_usage")

@@ -330,12 +330,24 @@ def outage_usage_estimate(spark: SparkSession, root: str) -> DataFrame:
 def missing_sensor_days(spark: SparkSession, root: str, start: str = HISTORY_FIRST_DAY,
                         end: str = HISTORY_LAST_DAY) -> DataFrame:
     """Expected sensor-days of a day range that have no raw file."""
-    inp = Inputs(spark, root)
+    return _missing_sensor_days(Inputs(spark, root), start, end)
+
+
+def _missing_sensor_days(inp: Inputs, start: str, end: str) -> DataFrame:
     expected = quality.expected_sensors(inp.table("circuits"), inp.table("sites"))
     present = quality.present_sensor_days_latest_landing(inp.table("readings_raw"), inp.latest_landings())
     return quality.missing_sensor_days(expected, present, start, end)
 
 
+def weekly_export_plan(spark: SparkSession, root: str, now: str = "2024-12-02", start: str = HISTORY_FIRST_DAY,
+                       end: str = HISTORY_LAST_DAY) -> DataFrame:
+    """Sensor-days to fetch from the hubs, or gone there, because their file is missing or lacks streamed readings."""
+    inp = Inputs(spark, root, as_of=now)
+    missing = _missing_sensor_days(inp, start, end)
+    diff = merge.stream_batch_diff(inp.typed(), events.streamed_readings(inp.decoded())).filter("only_streamed > 0")
+    return quality.export_requests(missing, clean.within_days(diff, start, end), now)
+
+
 def circuit_catalog_audit(spark: SparkSession, root: str) -> DataFrame:
     """Listed circuits against the circuit sensors that report, with a status."""
     inp = Inputs(spark, root)

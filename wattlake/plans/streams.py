@@ -13,10 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.config import prepare_session, work_path
-from wattlake.operators import events
+from wattlake.operators import energy, events
+from wattlake.plans.inputs import Inputs
 from wattlake.schemas import BUS_EVENTS, WIRE_MESSAGES
 from wattlake.sources.tables import is_folder, load_table, table_path
-from wattlake.streaming import jobs, live_energy
+from wattlake.streaming import jobs, left_on, live_energy
 from wattlake.streaming.sources import read_stream
 
 
@@ -140,6 +141,19 @@ def live_energy_usage(spark: SparkSession, root: str) -> DataFrame:
     return live_energy.read_energy_usage(spark, updates, sites)
 
 
+def appliance_left_on_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert on runs longer than 95 % of the appliance's earlier ones, from the event stream; return the alerts."""
+    jobs.use_rocksdb_state(prepare_session(spark))
+    base = work_path(spark, "left_on")
+    alerts = os.path.join(base, "alerts")
+    limits = left_on.run_limits(energy.run_cycles(Inputs(spark, root).typed("circuits"))).checkpoint()
+    watched = left_on.watched_events(_stream(spark, root, "bus_events", BUS_EVENTS), load_table(spark, root, "stream_filters"), limits)
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = left_on.appliance_left_on_alerts(watched, alerts, os.path.join(base, "checkpoint"), available_now=True)
+    _run(q)
+    return spark.read.schema(left_on.ALERT_SCHEMA).parquet(alerts)
+
+
 def dedupe_redelivered_events(spark: SparkSession, root: str) -> DataFrame:
     """Remove redelivered bus events from the stream and return one row per event."""
     prepare_session(spark)
