@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattlake.config import work_path
-from wattlake.llm import decontamination, jaccard, packing, pseudonyms, quality, scoring, sharding, token_counts, token_files, urls
+from wattlake.llm import (decontamination, jaccard, merkle, packing, pseudonyms, quality, ranked_search, scoring, sharding, token_counts,
+                          token_files, toxicity, urls)
 
 SITE_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"),
               ("com", "/de/", "block"))
@@ -83,3 +84,22 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by site rules first and patterns for unwanted content else."""
     rules = [urls.site_rule(*r) for r in SITE_RULES] + [urls.pattern_rule(p) for p in urls.UNWANTED]
     return urls.judge_urls(table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = toxicity.score_toxicity(table(spark, root, "documents"), table(spark, root, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digests, roots and proofs of all documents; copies of a seventh are presented with a wrong length and must fail."""
+    wrong = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    claimed = {"n_chars": F.when(wrong, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    return merkle.manifest(table(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], claimed=claimed)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return ranked_search.search(table(spark, root, "benchmark"), table(spark, root, "documents"), 50)
