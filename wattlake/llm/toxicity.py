@@ -160,17 +160,21 @@ def fit_weights(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, featur
     """Logistic regression on yes/no features: the intercept and a weight for each feature.
 
     (rows, columns) are the features that each document has.  Every weight moves by its own step,
-    small enough for the document with the most features, so the fit can't diverge.
+    small enough for the document with the most features, and with momentum.
     """
     share = min(max(toxic.mean(), 1e-3), 1 - 1e-3) if len(toxic) else 0.01
-    bias, weights = float(np.log(share / (1 - share))), np.zeros(features)
-    most = 1 + np.bincount(rows, minlength=1).max()
-    step = 1 / (0.25 * most * np.bincount(columns, minlength=features) + penalty)
-    for _ in range(rounds if len(rows) else 0):
-        p = 1 / (1 + np.exp(-bias - np.bincount(rows, weights[columns], len(toxic))))
-        weights -= step * (np.bincount(columns, (p - toxic)[rows], features) + penalty * weights)
-        bias -= (p - toxic).sum() / (0.25 * most * len(toxic))
-    return bias, weights
+    # The intercept is a feature that every document has.
+    rows, columns = np.r_[rows, np.arange(len(toxic))], np.r_[columns, np.full(len(toxic), features)].astype(np.int64)
+    shrink = np.r_[np.full(features, penalty), 0.0]
+    weights = np.r_[np.zeros(features), np.log(share / (1 - share))]
+    most = np.bincount(rows, minlength=1).max()
+    step = 1 / (0.25 * most * np.bincount(columns, minlength=features + 1) + shrink + 1e-9)
+    ahead = weights
+    for turn in range(rounds if features else 0):
+        p = 1 / (1 + np.exp(-np.bincount(rows, ahead[columns], len(toxic))))
+        moved = ahead - step * (np.bincount(columns, (p - toxic)[rows], features + 1) + shrink * ahead)
+        ahead, weights = moved + turn / (turn + 3) * (moved - weights), moved
+    return float(weights[-1]), weights[:-1]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
