@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from wattlake.llm.storage import store
+from wattlake.llm.storage import discard, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter("u > v").distinct()
     edges, state = store(pairs, "edges"), None
     while True:
+        made = [edges]
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = store(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
+        made.append(least)
         large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = store(large.filter("u > v").distinct(), "edges")
         least = store(large.groupBy("u").agg(F.min("v").alias("m")), "least")
+        made += [large, least]
         small = large.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         edges = store(small.select("e.u", F.col("e.m").alias("v")).filter("u > v").distinct(), "edges")
+        discard(*made)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
