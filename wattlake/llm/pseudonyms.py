@@ -4,12 +4,15 @@ Numbers and dates are permuted by a keyed Feistel network within their own
 format, so equal values get equal pseudonyms in every document and different
 values stay apart:
 
-* card numbers (13 to 19 digits): all digits but the last are permuted, and the
-  last keeps the Luhn remainder, so valid numbers stay valid and others invalid;
+* card numbers (13 to 19 digits that pass the Luhn test): all digits but the last are
+  permuted, and the last makes the new number pass it too;
 * telephone numbers: the last ten digits; a country code before them stays;
-* social security numbers (3-2-4 digits): all nine digits;
+* social security numbers (3-2-4 digits): among the numbers that can be given out;
 * IPv4 addresses: the 32-bit address;
-* dates from 1900-01-01 on for 73,000 days, as 2024-01-31 or 31/01/2024: the day.
+* dates from 1900-01-01 on for 73,000 days, as 2024-01-31, 31/01/2024 or 01/31/2024: the day.
+  Where both day and month could come first, the day does.
+
+Numbers that fail these tests are no personal data and stay as they are.
 
 Mail addresses and long hexadecimal secrets have no such order; they become a
 keyed hash in their own alphabet.  A network on two halves of sizes a and b adds
@@ -25,7 +28,7 @@ FIRST_DAY, DAYS = "1900-01-01", (200, 365)
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Kinds in the order they are tried; each pattern must match the whole value.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])",
     "date": r"(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d)(?!\d)",
     "ip": rf"{OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d)",
@@ -91,6 +94,21 @@ def _with(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _social_security(value: Column, key: str) -> Column:
+    """Permute a social security number among the valid ones: 001 to 899 without 666, 01 to 99, 0001 to 9999."""
+    area, group, serial = (value.substr(*place).cast("long") for place in ((1, 3), (5, 2), (8, 4)))
+    place = (area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    a, b = F.lit(898 * 99).cast("long"), F.lit(9999).cast("long")
+
+    def write(n: Column) -> Column:
+        new = F.floor(n / (99 * 9999)) + 1
+        return F.concat_ws("-", F.lpad((new + F.when(new >= 666, 1).otherwise(0)).cast("string"), 3, "0"),
+                           F.lpad((F.floor(n / 9999) % 99 + 1).cast("string"), 2, "0"), F.lpad((n % 9999 + 1).cast("string"), 4, "0"))
+
+    return F.when(valid, _with(_feistel(place * 9999 + serial - 1, a, b, key, F.lit("ssn")), write)).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that matches :data:`PERSONAL`."""
     is_kind = {k: value.rlike(f"^(?:{p})$") for k, p in KINDS.items()}
@@ -108,20 +126,21 @@ def pseudonym(value: Column, key: str) -> Column:
     ip = _with(_feistel(address, half, half, key, F.lit("ip")), lambda n: F.concat_ws(
         ".", *(F.shiftright(n, 8 * k).bitwiseAND(255).cast("string") for k in (3, 2, 1, 0))))
     iso = value.substr(5, 1) == "-"
-    day = F.coalesce(F.try_to_date(value, "yyyy-MM-dd"), F.try_to_date(value, "dd/MM/yyyy"), F.try_to_date(value, "MM/dd/yyyy"))
+    day_first = F.try_to_date(value, "dd/MM/yyyy")
+    day = F.coalesce(F.try_to_date(value, "yyyy-MM-dd"), day_first, F.try_to_date(value, "MM/dd/yyyy"))
     number = F.datediff(day, F.lit(FIRST_DAY).cast("date")).cast("long")
     a, b = (F.lit(x).cast("long") for x in DAYS)
     new_day = F.date_add(F.lit(FIRST_DAY).cast("date"), _feistel(number, a, b, key, F.lit("date")).cast("int"))
-    date = F.when(number.between(0, DAYS[0] * DAYS[1] - 1), F.when(iso, F.date_format(new_day, "yyyy-MM-dd")).otherwise(
-        F.date_format(new_day, "dd/MM/yyyy"))).otherwise(value)
+    date = F.when(number.between(0, DAYS[0] * DAYS[1] - 1), F.when(iso, F.date_format(new_day, "yyyy-MM-dd")).when(
+        day_first.isNotNull(), F.date_format(new_day, "dd/MM/yyyy")).otherwise(F.date_format(new_day, "MM/dd/yyyy"))).otherwise(value)
     digest = F.sha2(F.concat_ws(":", F.lit(key), F.lower(value)), 512)
     secret = F.substring(F.repeat(digest, F.ceil(F.length(value) / 128).cast("int")), F.lit(1), F.length(value))
     return (F.when(is_kind["email"], F.concat(F.translate(F.substring(digest, 1, 12), "0123456789", "ghijklmnop"), F.lit("@example.org")))
             .when(is_kind["secret"], F.when(value.rlike("[A-F]"), F.upper(secret)).otherwise(secret))
             .when(is_kind["date"], date).when(is_kind["ip"], ip)
             .when(is_kind["phone"], _fill(value, _permute_digits(F.right(digits, F.lit(10)), key, "phone")))
-            .when(is_kind["ssn"], _fill(value, _permute_digits(digits, key, "ssn")))
-            .otherwise(_fill(value, card(digits))))
+            .when(is_kind["ssn"], _social_security(value, key))
+            .when(_luhn(digits) % 10 == 0, _fill(value, card(digits))).otherwise(value))
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
