@@ -19,8 +19,12 @@ from wattlake.llm.storage import store
 
 
 def _among(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """``docs`` whose ``doc_id`` is (left_semi) or isn't (left_anti) in ``keys``."""
-    keys = keys.select(F.col("doc_id").alias("_key"))
+    """``docs`` whose ``doc_id`` is (left_semi) or isn't (left_anti) in ``keys``.
+
+    The keys are stored first.  So Spark knows their size when it plans the join: few are
+    broadcast, and the texts need no shuffle.
+    """
+    keys = store(keys.select(F.col("doc_id").alias("_key")), "keys")
     return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_key")), how)
 
 
