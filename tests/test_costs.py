@@ -193,3 +193,14 @@ def test_appliance_minutes_need_every_leg_for_the_whole_minute(spark):
     known = circuits(spark, [("sensor.a", "dryer"), ("sensor.b", "dryer"), ("sensor.silent", "dryer")])
     got = disaggregation.appliance_minutes(energy.energy_intervals(a.union(b), site(spark)), known).collect()
     assert [(r.appliance, r.window_start, r.watts) for r in got] == [("dryer", utc("2024-10-02T10:00"), 2000.0)]
+
+
+def test_appliance_minutes_can_be_asked_for_some_minutes(spark):
+    a = readings(spark, [("1000", "2024-10-02T09:58:30"), ("0", "2024-10-02T10:02:00"), ("0", "2024-10-02T12:00:00")], entity="sensor.a")
+    pieces, known = energy.energy_intervals(a, site(spark)), circuits(spark, [("sensor.a", "dryer")])
+    minutes = [utc(f"2024-10-02T{at}") for at in ("09:58", "09:59", "10:01", "11:30", "13:00")]
+    wanted = spark.createDataFrame([(pieces.first().site_id, at) for at in minutes], "site_id string, window_start timestamp")
+    got = disaggregation.appliance_minutes(pieces, known, wanted).collect()
+    assert sorted((r.window_start, r.watts) for r in got) == [(minutes[1], 1000.0), (minutes[2], 1000.0), (minutes[3], 0.0)]
+    every = disaggregation.appliance_minutes(pieces, known).collect()
+    assert len(every) == 121 and set(got) <= set(every)
