@@ -100,3 +100,11 @@ def test_serving_table_single_file_and_by_day(spark, scratch):
     assert sorted(d for d in os.listdir(by_day) if d.startswith("date=")) == ["date=2024-01-01", "date=2024-01-02"]
     rawzone.write_serving_parquet(df.filter("v > 1"), by_day)  # a rerun replaces the table
     assert spark.read.parquet(by_day).count() == 1
+
+
+def test_landing_writes_one_file_per_sensor_day_and_nothing_beside_it(spark, scratch):
+    rows = [_row(s, f"2024-01-0{d}", n, "1", L1) for s in ("s1", "s2", "s3") for d in (1, 2) for n in "ab"] * 2
+    rawzone.land_raw(_raw(spark, rows).repartition(5), scratch)
+    for folder, _, files in os.walk(os.path.join(scratch, "files")):
+        if "site_id=" in folder:
+            assert len(files) == 1, files
