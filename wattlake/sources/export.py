@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.names import file_name_for
-from wattlake.sources.rawzone import CSV_WRITE
+from wattlake.sources.rawzone import CSV_WRITE, SMALL_FILES, writer_tasks
 
 
 def with_export_names(slices: DataFrame, sites: DataFrame) -> DataFrame:
@@ -26,11 +26,11 @@ def write_daily_csv(named: DataFrame, root: str) -> None:
     Rows are clustered by file first, so each sensor-day is written by one
     task into one file; NULL fields are written empty.
     """
-    (named.repartition("site_id", "file_name")
+    (named.repartition(writer_tasks(named.sparkSession), "site_id", "file_name")
      .sortWithinPartitions("site_id", "file_name")
      .select("entity_id", "state", "last_changed", "site_id", "file_name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("site_id", "file_name").options(**{**CSV_WRITE, "nullValue": ""}).csv(root))
+     .partitionBy("site_id", "file_name").options(**{**CSV_WRITE, **SMALL_FILES, "nullValue": ""}).csv(root))
 
 
 def export_daily_csv(slices: DataFrame, sites: DataFrame, root: str | None) -> DataFrame:
