@@ -8,6 +8,7 @@ from wattlake.operators import merge
 from wattlake.plans import jobs
 from wattlake.plans.inputs import Inputs
 from wattlake.schemas import CIRCUITS, READINGS_RAW, SITES
+from wattlake.sources import rawzone
 
 READING = "site_id string, entity_id string, ts timestamp, state string, watts double"
 T = dt.datetime(2024, 1, 1, 10)
@@ -74,3 +75,13 @@ def test_report_rerun_clears_a_day_that_lost_its_readings(spark, scratch):
     assert {str(r.date): r.kwh for r in first} == {"2024-10-01": 1.0, "2024-10-03": 1.0}
     write([(1, "03", "unavailable")])
     assert [str(r.date) for r in jobs.run_daily_energy_reports(Inputs(spark, root), out, "2024-10-02", "2024-10-04").collect()] == ["2024-10-01"]
+
+
+def test_batches_over_a_range_land_a_few_files_a_day(spark, scratch):
+    rows = [(f"s{i}", "sensor.m", "5", f"2024-10-0{d}T01:00:00+00:00", f"2024-10-0{d}_{prefix}m.csv", source, dt.datetime(2024, 11, 1))
+            for i in range(20) for d in (1, 2) for source, prefix in (("circuits", ""), ("meter", "sensor."))]
+    spark.createDataFrame(rows, READINGS_RAW).write.parquet(os.path.join(scratch, "readings_raw.parquet"))
+    for source in ("circuits",):
+        zone = jobs.landed_zone(spark, scratch, source)
+        assert len(glob.glob(os.path.join(zone, "**", "*.csv"), recursive=True)) == 2
+        assert rawzone.read_landed(spark, zone).count() == 40

@@ -108,3 +108,19 @@ def test_landing_writes_one_file_per_sensor_day_and_nothing_beside_it(spark, scr
     for folder, _, files in os.walk(os.path.join(scratch, "files")):
         if "site_id=" in folder:
             assert len(files) == 1, files
+
+
+def test_zone_of_whole_days_has_few_files_and_replaces_single_sensor_days(spark, scratch):
+    days, single = os.path.join(scratch, "by_day"), os.path.join(scratch, "by_sensor")
+    first = _raw(spark, [_row(s, f"2024-01-0{d}", n, t, L1) for s in ("s1", "s2", "s3") for d in (1, 2) for n in "abcd" for t in ("1", "", None)])
+    again = _raw(spark, [_row("s1", "2024-01-01", "a", "7", L2), _row("s1", "2024-01-03", "a", "8", L2)])
+    for zone in (days, single):
+        rawzone.land_raw(first.repartition(5), zone, by_day=zone == days)
+        rawzone.land_raw(again, zone)
+        rawzone.land_raw(again, zone)
+        rawzone.land_raw(first.filter("entity_id = 'sensor.a'"), zone)  # older, except where nothing newer landed
+    written = [f for _, _, files in os.walk(os.path.join(days, "days")) for f in files if f.endswith(".csv")]
+    assert len(written) == 3 and not os.path.exists(os.path.join(days, "files"))
+    by_day, by_sensor = (sorted(map(str, rawzone.read_landed(spark, z).collect())) for z in (days, single))
+    assert by_day == by_sensor and len(by_day) == 3 * 2 * 4 * 3 - 3 + 2
+    assert {r.state for r in rawzone.read_date_range(spark, days, "circuits", "2024-01-03", "2024-01-05").collect()} == {"8"}
