@@ -81,7 +81,7 @@ def test_batches_over_a_range_land_a_few_files_a_day(spark, scratch):
     rows = [(f"s{i}", "sensor.m", "5", f"2024-10-0{d}T01:00:00+00:00", f"2024-10-0{d}_{prefix}m.csv", source, dt.datetime(2024, 11, 1))
             for i in range(20) for d in (1, 2) for source, prefix in (("circuits", ""), ("meter", "sensor."))]
     spark.createDataFrame(rows, READINGS_RAW).write.parquet(os.path.join(scratch, "readings_raw.parquet"))
-    for source in ("circuits",):
+    for source in ("circuits", "meter"):
         zone = jobs.landed_zone(spark, scratch, source)
         assert len(glob.glob(os.path.join(zone, "**", "*.csv"), recursive=True)) == 2
         assert rawzone.read_landed(spark, zone).count() == 40

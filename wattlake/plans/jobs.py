@@ -203,12 +203,12 @@ def run_validation(typed: DataFrame, current: DataFrame, out: str) -> DataFrame:
 def landed_zone(spark: SparkSession, root: str, source: str | None = None) -> str:
     """Land ``root``'s readings in a new raw zone and return its path.
 
-    With a ``source`` only its readings land.  Circuits land in whole days: a batch over a range of
-    days opens them all, and a file for each sensor-day would cost more than the readings in it.
+    With a ``source`` only its readings land, in whole days: a batch over a range of days opens
+    them all, and a file for each sensor-day would cost more than the readings in it.
     """
     prepare_session(spark)
     zone, rows = work_path(spark, "rawzone"), Inputs(spark, root).table("readings_raw")
-    rawzone.land_raw(rows.filter(F.col("source") == source) if source else rows, zone, by_day=source == "circuits")
+    rawzone.land_raw(rows.filter(F.col("source") == source) if source else rows, zone, by_day=source is not None)
     return zone
 
 
