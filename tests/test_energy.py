@@ -76,3 +76,9 @@ def test_neighbor_with_null_series_key(spark):
     t = typed(spark, [("1", "2024-01-01T10:00:00+00:00"), ("2", "2024-01-01T12:30:00+00:00")], entity=None)
     rows = sorted(with_neighbor(t, ["site_id", "entity_id"], ["ts"], "next").collect(), key=lambda r: r.ts)
     assert rows[0].next_ts == dt.datetime(2024, 1, 1, 12, 30) and rows[1].next_ts is None
+
+
+def test_following_instants_need_no_second_sort_of_the_readings(spark):
+    t = typed(spark, [("1", "2024-01-01T10:00:00+00:00"), ("2", "2024-01-02T12:30:00+00:00")])
+    plan = with_neighbor(t, ["site_id", "entity_id"], ["ts"], "next")._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
